@@ -100,13 +100,35 @@ def table_schema_with(schema: T.StructType, *fields: T.StructField) -> T.StructT
 
 def catalog_register(spark: SparkSession, database: str, name: str, path: str) -> str:
     """Expose a partitioned Parquet folder as an external SQL table and discover its
-    partitions. Safe to repeat: the table is created once, and every call re-lists the
-    partitions so ones written since the last call become visible. Dropping the table
-    keeps the files."""
+    partitions. Safe to repeat: an existing table over the same folder is kept, one
+    over another folder is re-pointed, and every call re-lists the partitions so ones
+    written since the last call become visible. Dropping the table keeps the files."""
+    qualified = f"{database}.{name}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    if not spark.catalog.tableExists(f"{database}.{name}"):
-        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+    if spark.catalog.tableExists(qualified) and _location(spark, qualified) != _normalise(path):
+        spark.sql(f"DROP TABLE `{database}`.`{name}`")
+    if not spark.catalog.tableExists(qualified):
+        spark.catalog.createTable(qualified, path=path, source="parquet")
     if any(c.isPartition for c in spark.catalog.listColumns(name, database)):
-        spark.catalog.recoverPartitions(f"{database}.{name}")
-    spark.catalog.refreshTable(f"{database}.{name}")
-    return f"{database}.{name}"
+        spark.catalog.recoverPartitions(qualified)
+    spark.catalog.refreshTable(qualified)
+    return qualified
+
+
+def _normalise(path: str) -> str:
+    p = path.rstrip("/")
+    return p if "://" in p or p.startswith("file:") else f"file:{p}"
+
+
+def _location(spark: SparkSession, qualified: str) -> str | None:
+    db, name = qualified.split(".", 1)
+    row = spark.sql(f"DESCRIBE TABLE EXTENDED `{db}`.`{name}`").where("col_name = 'Location'").first()
+    return row["data_type"].rstrip("/") if row else None
+
+
+def partition_count(spark: SparkSession, qualified: str) -> int:
+    """Partitions the catalog lists for a table (0 for an unpartitioned table)."""
+    db, name = qualified.split(".", 1)
+    if not any(c.isPartition for c in spark.catalog.listColumns(name, db)):
+        return 0
+    return spark.sql(f"SHOW PARTITIONS `{db}`.`{name}`").count()
