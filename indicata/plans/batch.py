@@ -236,12 +236,10 @@ def gold_rerun_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_register_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish gold and ingest the stream, register the four views and the stream
     output as external SQL tables, and report partitions and rows the catalog sees."""
-    from indicata.streaming.jobs import DATABASE, ingest_log
-    from indicata.sources.tables import table_path
-    from indicata.streaming.ingest import LOG_TABLE
+    from indicata.streaming.jobs import DATABASE, LOG_FILE, ingest_log
 
     lake, _, _ = gold_lake(spark, data_dir, "catalog")
-    ingest_log(spark, table_path(data_dir, LOG_TABLE), lake)
+    ingest_log(spark, data_dir, lake, LOG_FILE)
     folders = {v: lake.gold(v) for v in L.GOLD_VIEWS}
     folders[L.STREAM_TABLE] = lake.stream(L.STREAM_TABLE)
     rows = []

@@ -51,15 +51,17 @@ def raw_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed event row per message: ``msg_offset``, ``kafka_timestamp`` (broker
-    time) and the event fields. Extra JSON fields are ignored, missing ones are NULL.
-    The message key is dropped: the payload carries the municipality."""
+    time) and the event fields, plus the message columns named in ``keep``. Extra JSON
+    fields are ignored, missing ones are NULL. The message key is dropped: the payload
+    carries the municipality."""
     event = F.from_json(value_text(F.col("value")), EVENT_FIELDS, {"mode": "PERMISSIVE"})
     return messages.select(
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("kafka_timestamp"),
         *[event[c].alias(c) for c in EVENT_COLUMNS],
+        *keep,
     )
 
 

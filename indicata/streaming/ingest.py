@@ -54,14 +54,17 @@ def file_log(spark: SparkSession, data_dir: str, table: str = LOG_TABLE) -> Data
 
 
 def file_log_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, pattern: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A folder (or a single file) of exported log records as a stream, read from the
-    earliest file on a new checkpoint."""
+    """A folder of exported log files as a stream, read from the earliest file on a new
+    checkpoint. ``pattern`` keeps only file names matching that glob (for a log stored
+    as one file beside other tables)."""
     reader = spark.readStream.schema(LOG_SCHEMA)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _as_kafka(reader.parquet(path))
+    return _as_kafka(reader.parquet(folder))
 
 
 def kafka_log_stream(
