@@ -131,8 +131,7 @@ def municipal_pass_fingerprint(spark: SparkSession, lake: Lake) -> DataFrame:
     """Fingerprint per year partition of the stored municipal pass table."""
     spec = L.INDICADOR_MUNICIPIO
     stored = partitioned_scan(spark, lake.silver_pass(spec.name), pass_schema(spec))
-    fp = partition_fingerprint(stored, ["ano"], L.VOLATILE_COLUMNS)
-    return fp.withColumn("particao", F.regexp_replace("particao", "^ano=", ""))
+    return partition_fingerprint(stored, ["ano"], L.VOLATILE_COLUMNS)
 
 
 def partition_fingerprint_job(spark: SparkSession, data_dir: str) -> DataFrame:

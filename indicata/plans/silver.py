@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from indicata.context import RunContext
 from indicata.functions.codes import code_decode
 from indicata.functions.numeric import round2
-from indicata.literacy import ENTITIES, EntitySpec
+from indicata.literacy import ENTITIES, ENTITY_BY_NAME, EntitySpec
 from indicata.operators.quality import quarantine_reason, routing_counts, row_flags, split_routes
 from indicata.sources.lake import Lake, overwrite_partition, partition_overwrite, partitioned_scan
 from indicata.sources.tables import read_entity
@@ -135,3 +135,28 @@ def routing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def row_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every municipal result row with its silver flags and verdict (rate and score
+    rounded, repeats kept); nothing is written."""
+    spec = ENTITY_BY_NAME["indicador_municipio"]
+    flagged = refine(read_entity(spark, data_dir, spec), spec)
+    flags = [r.flag for r in spec.rules] + [VERDICT]
+    head = ["id_municipio", "ano", "serie", "rede", "taxa_alfabetizacao"]
+    rest = [c for c in flagged.columns if c not in head and c not in flags]
+    return flagged.select(*head, *flags, *rest)
+
+
+def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route the municipal results through silver into a fresh lake and return the
+    quarantined rows stored under the run date, each with the rules it failed."""
+    from indicata.session import fresh_dir
+
+    spec = ENTITY_BY_NAME["indicador_municipio"]
+    lake = Lake(fresh_dir(spark, "quarantine"))
+    run = RunContext("indicata-silver")
+    refine_entity(read_entity(spark, data_dir, spec), spec, lake, run)
+    stored = spark.read.option("basePath", lake.quarantine(spec.name)).parquet(f"{lake.quarantine(spec.name)}/anomesdia={run.day}")
+    head = ["id_municipio", "ano", "serie", "rede", "taxa_alfabetizacao", "_quarentena_motivo"]
+    return stored.select(*head, *[c for c in stored.columns if c not in head])
