@@ -110,7 +110,15 @@ def check_results(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()
         )
     grouped = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
     if not entries:
-        return grouped.select(*by, "rows_read").withColumn("check", F.lit(None))
+        return grouped.select(
+            *by,
+            "rows_read",
+            F.lit(None).cast("int").alias("check_no"),
+            F.lit(None).cast("string").alias("tipo"),
+            F.lit(None).cast("string").alias("coluna"),
+            F.lit(None).cast("string").alias("level"),
+            F.lit(None).cast("long").alias("violacoes"),
+        )
     return grouped.select(*by, "rows_read", F.explode(F.array(*entries)).alias("check")).select(
         *by, "rows_read", "check.*"
     )

@@ -109,7 +109,7 @@ def catalog_register(spark: SparkSession, database: str, name: str, path: str) -
         spark.sql(f"DROP TABLE `{database}`.`{name}`")
     if not spark.catalog.tableExists(qualified):
         spark.catalog.createTable(qualified, path=path, source="parquet")
-    if any(c.isPartition for c in spark.catalog.listColumns(name, database)):
+    if any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{name}")):
         spark.catalog.recoverPartitions(qualified)
     spark.catalog.refreshTable(qualified)
     return qualified
@@ -129,6 +129,6 @@ def _location(spark: SparkSession, qualified: str) -> str | None:
 def partition_count(spark: SparkSession, qualified: str) -> int:
     """Partitions the catalog lists for a table (0 for an unpartitioned table)."""
     db, name = qualified.split(".", 1)
-    if not any(c.isPartition for c in spark.catalog.listColumns(name, db)):
+    if not any(c.isPartition for c in spark.catalog.listColumns(f"{db}.{name}")):
         return 0
     return spark.sql(f"SHOW PARTITIONS `{db}`.`{name}`").count()

@@ -119,6 +119,12 @@ def start_risk_sink(
     return writer.start(sink_path)
 
 
+def sink_schema(spark: SparkSession) -> T.StructType:
+    """Schema of the rows the ingest stream stores (partition columns last)."""
+    return risk_events(_as_kafka(spark.createDataFrame([], LOG_SCHEMA))).schema
+
+
 def read_sink(spark: SparkSession, sink_path: str) -> DataFrame:
-    """Committed rows of the sink, read through its metadata log."""
-    return spark.read.parquet(sink_path)
+    """Committed rows of the sink, read through its metadata log. The schema is given,
+    so a sink that has committed nothing yet reads as empty."""
+    return spark.read.schema(sink_schema(spark)).parquet(sink_path)
