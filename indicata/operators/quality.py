@@ -149,6 +149,35 @@ def gate_summary(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return s.withColumn("written", F.col("fail_checks") == 0)
 
 
+def violation_counts(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
+    """One aggregation: per group, ``rows_read`` and ``violacoes``, the array of each
+    check's violation count in declared order (NULL for a check of unknown kind)."""
+    counts = [
+        (c.violations() if c.violations() is not None else F.lit(None)).cast("long") for c in checks
+    ]
+    aggs = [F.count(F.lit(1)).alias("rows_read"), F.array(*counts).cast("array<bigint>").alias("violacoes")]
+    return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+
+
+def score_counts(rows_read: int, violations: Sequence[int | None], checks: Sequence[Check]) -> dict:
+    """Gate verdict from collected counts: checks passed, violated FAIL and WARN checks,
+    the score (percentage passed, half up to 1 decimal; 100 with no checks) and
+    whether the data may be written (no violated FAIL check)."""
+    passed = sum(1 for v in violations if v == 0)
+    failed = sum(1 for v, c in zip(violations, checks) if v != 0 and c.level == FAIL)
+    warned = sum(1 for v, c in zip(violations, checks) if v != 0 and c.level != FAIL)
+    total = len(checks)
+    score = 100.0 if total == 0 else ((passed * 2000 + total) // (2 * total)) / 10
+    return {
+        "rows_read": int(rows_read),
+        "checks_passed": passed,
+        "fail_checks": failed,
+        "warn_checks": warned,
+        "score": score,
+        "written": failed == 0,
+    }
+
+
 def row_flags(df: DataFrame, rules: Sequence[RowRule], verdict: str = "_dq_passou") -> DataFrame:
     """Add one never-NULL flag per rule and the verdict: the AND of the gating flags."""
     flagged = df.withColumns({r.flag: r.expr() for r in rules})

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from indicata import literacy as L
 from indicata.context import RunContext
-from indicata.operators.quality import GateFailed
+from indicata.operators.quality import PASS, GateFailed, score_counts
 from indicata.operators.snapshot import folder_fingerprint, partition_counts, partition_fingerprint, snapshot_diff
-from indicata.plans.bronze import bronze_ingest, raw_sources
+from indicata.plans.bronze import bronze_ingest, gates, raw_sources, violation_table
 from indicata.plans.gold import gold_publish, pass_schema
 from indicata.plans.silver import silver_refine
 from indicata.session import fresh_dir
@@ -51,26 +51,18 @@ def bronze_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared check of every raw entity with its violations, status and the
-    entity's score; one aggregation per entity."""
-    from indicata.operators.quality import gate_report
-    from indicata.sources.tables import read_entity
-
-    parts = [
-        gate_report(read_entity(spark, data_dir, spec), spec.checks).select(
-            F.lit(spec.name).alias("entidade"),
-            F.col("check_no").cast("int"),
-            "tipo",
-            "coluna",
-            "violacoes",
-            "status",
-            "score",
-        )
-        for spec in L.ENTITIES
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    entity's score. One Spark job: a single aggregation per entity."""
+    sources = raw_sources(spark, data_dir)
+    counts = violation_table(sources, L.ENTITIES)
+    rows = []
+    for spec in L.ENTITIES:
+        rows_read, violations = counts[spec.name]
+        score = score_counts(rows_read, violations, spec.checks)["score"]
+        for i, (check, v) in enumerate(zip(spec.checks, violations), start=1):
+            status = PASS if v == 0 else check.level
+            rows.append((spec.name, i, check.kind, check.column, v, status, score))
+    schema = "entidade string, check_no int, tipo string, coluna string, violacoes bigint, status string, score double"
+    return spark.createDataFrame(rows, schema)
 
 
 def silver_refine_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,23 +76,16 @@ def silver_refine_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per raw entity: table-level gate result beside row-level routing."""
-    from indicata.operators.quality import gate_summary, gate_report
     from indicata.plans.silver import routing_summary
-    from indicata.sources.tables import read_entity
-
-    gates = [
-        gate_summary(gate_report(read_entity(spark, data_dir, spec), spec.checks)).select(
-            F.lit(spec.name).alias("entidade"),
-            F.col("rows_read").alias("linhas"),
-            "score",
-            "fail_checks",
-            "warn_checks",
-        )
-        for spec in L.ENTITIES
-    ]
-    gate = gates[0]
-    for g in gates[1:]:
-        gate = gate.unionByName(g)
+
+    verdicts = gates(raw_sources(spark, data_dir), L.ENTITIES)
+    gate = spark.createDataFrame(
+        [
+            (name, v["rows_read"], v["score"], v["fail_checks"], v["warn_checks"])
+            for name, v in verdicts.items()
+        ],
+        "entidade string, linhas bigint, score double, fail_checks int, warn_checks int",
+    )
     return gate.join(routing_summary(spark, data_dir), ["entidade"], "left")
 
 

@@ -2,7 +2,8 @@
 
 Per entity: one aggregation evaluates every declared check (and counts the rows), then
 one write lands the rows partitioned by year, replacing only the years present. That is
-two passes over the input, however many checks there are. An entity with a violated
+two passes over the input, however many checks there are. The gates of all entities
+run as one job, and the entity writes are submitted concurrently. An entity with a violated
 FAIL-level check is not written; after all entities are reported the run fails, unless
 the caller asks for report-only mode.
 """
@@ -10,6 +11,7 @@ the caller asks for report-only mode.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,8 @@ from pyspark.sql import types as T
 from indicata.context import RunContext
 from indicata.functions.hashing import record_hash
 from indicata.literacy import ENTITIES, EntitySpec
-from indicata.operators.quality import GateFailed, gate_report, gate_summary
+from indicata.operators.quality import GateFailed, score_counts, violation_counts
+from indicata.plans.concurrency import each
 from indicata.sources.lake import Lake, partition_overwrite
 from indicata.sources.tables import read_entity
 
@@ -51,12 +54,22 @@ def bronze_frame(raw: DataFrame, spec: EntitySpec, run: RunContext, source_file:
     )
 
 
-def gate(raw: DataFrame, spec: EntitySpec) -> dict:
-    """Evaluate an entity's checks in one aggregation; returns the summary as a dict."""
-    summary = gate_summary(gate_report(raw, spec.checks)).collect()
-    if not summary:
-        return {"rows_read": 0, "checks_passed": 0, "fail_checks": 0, "warn_checks": 0, "score": 100.0, "written": True}
-    return summary[0].asDict()
+def violation_table(sources: Mapping[str, DataFrame], entities: Sequence[EntitySpec]) -> dict[str, tuple[int, list]]:
+    """Row count and per-check violation counts of every entity from one Spark job:
+    each entity's checks are a single aggregation over its rows, and the one-row
+    results are unioned and collected once."""
+    parts = [
+        violation_counts(sources[spec.name], spec.checks).select(F.lit(spec.name).alias("entidade"), "*")
+        for spec in entities
+    ]
+    rows = reduce(DataFrame.unionByName, parts).collect()
+    return {r["entidade"]: (r["rows_read"], list(r["violacoes"])) for r in rows}
+
+
+def gates(sources: Mapping[str, DataFrame], entities: Sequence[EntitySpec]) -> dict[str, dict]:
+    """Every entity's gate verdict, scored on the driver from the collected counts."""
+    counts = violation_table(sources, entities)
+    return {spec.name: score_counts(*counts[spec.name], spec.checks) for spec in entities}
 
 
 def bronze_ingest(
@@ -74,17 +87,16 @@ def bronze_ingest(
     report is built (entities that passed are already written); otherwise the gate only
     reports and every entity is written.
     """
-    rows = []
-    for spec in entities:
-        raw = sources[spec.name]
-        s = gate(raw, spec)
+    summaries = gates(sources, entities)
+
+    def land(spec: EntitySpec) -> tuple:
+        s = summaries[spec.name]
         ok = s["fail_checks"] == 0
-        write = ok or not fail_on_error
-        if write:
-            partition_overwrite(bronze_frame(raw, spec, run), lake.bronze(spec.name), ("ano",))
-        rows.append(
-            (spec.name, s["rows_read"], s["checks_passed"], s["fail_checks"], s["warn_checks"], s["score"], ok)
-        )
+        if ok or not fail_on_error:
+            partition_overwrite(bronze_frame(sources[spec.name], spec, run), lake.bronze(spec.name), ("ano",))
+        return (spec.name, s["rows_read"], s["checks_passed"], s["fail_checks"], s["warn_checks"], s["score"], ok)
+
+    rows = each(land, entities)
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     failed = [r[0] for r in rows if r[3] > 0]
     if failed and fail_on_error:

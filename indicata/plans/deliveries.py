@@ -7,14 +7,17 @@ selects the fixed schema used to read it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from indicata import literacy as L
 from indicata.context import RunContext
-from indicata.operators.quality import GateFailed, gate_report, gate_summary
+from indicata.operators.quality import GateFailed, score_counts, violation_counts
 from indicata.plans.bronze import bronze_frame
+from indicata.plans.concurrency import each
 from indicata.session import fresh_dir
 from indicata.sources.delimited import csv_typed_scan, file_entity
 from indicata.sources.lake import Lake, partition_overwrite
@@ -58,22 +61,33 @@ def csv_bronze_ingest(
     """Ingest every delivered file into bronze and report per file.
 
     Per entity, one aggregation grouped by file evaluates the entity's checks on the
-    typed rows; files without a violated FAIL check are then written in one write,
-    with ``_source_file`` naming each row's file. With ``fail_on_error`` the run raises
-    :class:`GateFailed` after writing and reporting when any file failed.
+    typed rows (all entities in one job); files without a violated FAIL check are then
+    written in one write per entity, with ``_source_file`` naming each row's file. With
+    ``fail_on_error`` the run raises :class:`GateFailed` after writing and reporting
+    when any file failed.
     """
+    typed = {spec.name: typed_entity(lines, spec) for spec in L.ENTITIES}
+    parts = [
+        violation_counts(typed[spec.name], spec.checks, by=["file_name"]).select(F.lit(spec.name).alias("entidade"), "*")
+        for spec in L.ENTITIES
+    ]
+    per_file = reduce(DataFrame.unionByName, parts).collect()
     rows = []
-    for spec in L.ENTITIES:
-        typed = typed_entity(lines, spec)
-        summary = gate_summary(gate_report(typed, spec.checks, by=["file_name"]), by=["file_name"]).collect()
-        ok_files = [r["file_name"] for r in summary if r["fail_checks"] == 0]
-        for r in summary:
-            rows.append(
-                (r["file_name"], spec.name, r["rows_read"], r["checks_passed"], r["fail_checks"], r["score"], r["fail_checks"] == 0)
-            )
-        if ok_files:
-            keep = typed.where(F.col("file_name").isin(ok_files))
+    ok_files: dict[str, list[str]] = {spec.name: [] for spec in L.ENTITIES}
+    for r in per_file:
+        spec = L.ENTITY_BY_NAME[r["entidade"]]
+        s = score_counts(r["rows_read"], r["violacoes"], spec.checks)
+        rows.append((r["file_name"], spec.name, s["rows_read"], s["checks_passed"], s["fail_checks"], s["score"], s["written"]))
+        if s["written"]:
+            ok_files[spec.name].append(r["file_name"])
+
+    def land(spec: L.EntitySpec) -> None:
+        if ok_files[spec.name]:
+            keep = typed[spec.name].where(F.col("file_name").isin(ok_files[spec.name]))
             partition_overwrite(_with_lineage(keep, spec, run), lake.bronze(spec.name), ("ano",))
+
+    each(land, L.ENTITIES)
+    rows.sort()
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     failed = sorted(r[0] for r in rows if not r[6])
     if failed and fail_on_error:

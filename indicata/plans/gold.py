@@ -28,6 +28,7 @@ from indicata.functions.codes import prefix_lookup, target_gap, target_status
 from indicata.functions.numeric import mean_2dp
 from indicata.operators.aggregates import grouped_stats
 from indicata.operators.ranking import rank_within
+from indicata.plans.concurrency import each
 from indicata.plans.silver import VERDICT, passing_rows
 from indicata.sources.lake import Lake, partition_overwrite, partitioned_scan
 
@@ -173,10 +174,11 @@ def gold_publish(spark: SparkSession, lake: Lake, run: RunContext) -> DataFrame:
     partitioned by year (replacing only the years present) and report row counts, which
     are observed during the writes."""
     views = build_views(silver_from_lake(spark, lake))
-    rows = []
-    for name in L.GOLD_VIEWS:
+
+    def publish(name: str) -> tuple[str, int]:
         stamped = views[name].withColumns(
             {"_gold_processed_at": F.lit(run.stamp), "_ingestion_date": F.lit(run.date)}
         )
-        rows.append((name, partition_overwrite(stamped, lake.gold(name), ("ano",))))
-    return spark.createDataFrame(rows, "visao string, linhas bigint")
+        return name, partition_overwrite(stamped, lake.gold(name), ("ano",))
+
+    return spark.createDataFrame(each(publish, L.GOLD_VIEWS), "visao string, linhas bigint")

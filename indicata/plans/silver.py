@@ -21,6 +21,7 @@ from indicata.functions.codes import code_decode
 from indicata.functions.numeric import round2
 from indicata.literacy import ENTITIES, ENTITY_BY_NAME, EntitySpec
 from indicata.operators.quality import quarantine_reason, routing_counts, row_flags, split_routes
+from indicata.plans.concurrency import each
 from indicata.sources.lake import Lake, overwrite_partition, partition_overwrite, partitioned_scan
 from indicata.sources.tables import read_entity
 
@@ -109,8 +110,8 @@ def silver_refine(
     and return the routing report: one row per entity with passed, quarantined and the
     pass percentage. ``periods`` limits the run to those years, read by partition
     pruning and written as those partitions only."""
-    rows = []
-    for spec in entities:
+
+    def route(spec: EntitySpec) -> tuple:
         if sources is not None and spec.name in sources:
             bronze = sources[spec.name]
             if periods is not None:
@@ -118,7 +119,9 @@ def silver_refine(
         else:
             bronze = partitioned_scan(spark, lake.bronze(spec.name), bronze_schema(spec), periods=periods)
         n_pass, n_quar = refine_entity(bronze, spec, lake, run)
-        rows.append((spec.name, n_pass, n_quar, _pct(n_pass, n_pass + n_quar)))
+        return (spec.name, n_pass, n_quar, _pct(n_pass, n_pass + n_quar))
+
+    rows = each(route, entities)
     return spark.createDataFrame(rows, ROUTING_SCHEMA)
 
 
