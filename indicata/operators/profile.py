@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from indicata.functions.numeric import is_missing, present, round2
+from indicata.operators.quantiles import exact_order_statistics
 
 _NUMERIC = (T.DoubleType, T.FloatType)
+QUARTILES = (0.25, 0.5, 0.75)
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -103,32 +105,21 @@ def distinct_count(df: DataFrame, column: str, approximate: bool = False, rsd: f
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column over present values: count, mean, sample deviation, min, interpolated
-    quartiles and max, to 2 decimals."""
-    parts = []
+    quartiles and max, to 2 decimals. Moments come from one aggregation; quartiles are
+    exact order statistics found by distributed refinement, never by gathering a
+    column's values in one task."""
+    spark = df.sparkSession
+    rows = []
     for c in columns:
         v = present(c)
-        q = F.percentile(v, [0.25, 0.5, 0.75])
-        parts.append(
-            df.agg(
-                F.count(v).alias("count"),
-                round2(F.avg(v)).alias("mean"),
-                round2(F.stddev_samp(v)).alias("std"),
-                round2(F.min(v)).alias("min"),
-                q.alias("_q"),
-                round2(F.max(v)).alias("max"),
-            ).select(
-                F.lit(c).alias("coluna"),
-                "count",
-                "mean",
-                "std",
-                "min",
-                round2(F.col("_q")[0]).alias("p25"),
-                round2(F.col("_q")[1]).alias("p50"),
-                round2(F.col("_q")[2]).alias("p75"),
-                "max",
-            )
-        )
-    return _union(parts)
+        m = df.agg(F.count(v), F.avg(v), F.stddev_samp(v), F.min(v), F.max(v)).first()
+        q = exact_order_statistics(df, c, QUARTILES).get((), {}) if m[0] else {}
+        rows.append((c, int(m[0]), m[1], m[2], m[3], q.get(0.25), q.get(0.5), q.get(0.75), m[4]))
+    raw = spark.createDataFrame(
+        rows,
+        "coluna string, count bigint, mean double, std double, min double, p25 double, p50 double, p75 double, max double",
+    )
+    return raw.select("coluna", "count", *[round2(c).alias(c) for c in ("mean", "std", "min", "p25", "p50", "p75", "max")])
 
 
 def value_range(df: DataFrame, column: str) -> tuple[float | None, float | None, int, float | None]:
@@ -190,12 +181,16 @@ def density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
 def box_stats(df: DataFrame, by: str, column: str) -> DataFrame:
     """Per group: count, quartiles (linear interpolation), IQR, whiskers (the most
     extreme values within 1.5 IQR of the box) and the number of values beyond them.
-    Quartiles are one aggregation; whiskers and outliers a second one after joining each
-    row to its group's fences (one row per group)."""
+    Quartiles are exact order statistics found by distributed refinement; whiskers and
+    outliers are one aggregation after joining each row to its group's fences (one row
+    per group)."""
+    spark = df.sparkSession
     vals = df.where(F.col(by).isNotNull() & ~is_missing(column)).select(by, F.col(column).alias("_v"))
-    q = vals.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.percentile("_v", [0.25, 0.5, 0.75]).alias("_q"))
-    q = q.select(
-        by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("mediana"), F.col("_q")[2].alias("q3")
+    stats = exact_order_statistics(vals, "_v", QUARTILES, by=[by])
+    dtype = df.schema[by].dataType.simpleString()
+    q = spark.createDataFrame(
+        [(k[0], g["n"], g[0.25], g[0.5], g[0.75]) for k, g in stats.items()],
+        f"`{by}` {dtype}, n bigint, q1 double, mediana double, q3 double",
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = q.select(by, (F.col("q1") - 1.5 * F.col("iqr")).alias("_lo"), (F.col("q3") + 1.5 * F.col("iqr")).alias("_hi"))
     inside = F.col("_v").between(F.col("_lo"), F.col("_hi"))

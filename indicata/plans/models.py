@@ -82,9 +82,9 @@ def rate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     if train.isEmpty():
         return rows.select(*out_cols, F.lit(None).cast("double").alias("taxa_prevista"))
     model = learn.fit_linear(train, BASE_FEATURES, "taxa_seguinte")
-    scored = model.transform(rows)
-    clipped = F.least(F.greatest(F.col("prediction"), F.lit(L.RATE_MIN)), F.lit(L.RATE_MAX))
-    return scored.select(*out_cols, F.round(clipped, 2).alias("taxa_prevista"))
+    predicted = learn.linear_prediction(model, BASE_FEATURES)
+    clipped = F.least(F.greatest(predicted, F.lit(L.RATE_MIN)), F.lit(L.RATE_MAX))
+    return rows.select(*out_cols, F.round(clipped, 2).alias("taxa_prevista"))
 
 
 def stream_unit_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +127,8 @@ def target_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         prob = F.lit(share).cast("double")
         return rows.select(*out_cols, prob.alias("prob_risco"), (prob >= 0.5).alias("em_risco"))
     model = learn.fit_logistic(train, features, "rotulo")
-    scored = learn.probability_of_positive(model.transform(rows), "prob_risco")
+    prob = learn.logistic_probability(model, features)
+    scored = rows.select(*out_cols, prob.alias("prob_risco"))
     return scored.select(*out_cols, F.round("prob_risco", 4).alias("prob_risco"), (F.col("prob_risco") >= 0.5).alias("em_risco"))
 
 
@@ -144,8 +145,9 @@ def vulnerability_clustering(spark: SparkSession, data_dir: str, k: int = 4) ->
         )
     features = ["taxa_alfabetizacao", "gap_meta_2025", *L.LEVELS]
     model = learn.fit_kmeans(latest, features, min(k, n))
-    clustered = model.transform(latest).select(
-        "id_municipio", "serie", "ano", "taxa_alfabetizacao", "gap_meta_2025", F.col("cluster").cast("int")
+    clustered = latest.select(
+        "id_municipio", "serie", "ano", "taxa_alfabetizacao", "gap_meta_2025",
+        learn.nearest_centre(model, features).cast("int").alias("cluster"),
     )
     order = clustered.groupBy("cluster").agg(F.avg("taxa_alfabetizacao").alias("_m"))
     order = order.withColumn("nivel_vulnerabilidade", F.row_number().over(Window.orderBy("_m", "cluster")).cast("int"))

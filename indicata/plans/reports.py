@@ -161,3 +161,42 @@ def state_municipal_consistency(spark: SparkSession, data_dir: str) -> DataFrame
         "taxa_uf",
         F.round(F.col("taxa_municipios") - F.col("taxa_uf"), 2).alias("diferenca"),
     )
+
+
+def audit_target_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target rows whose yearly path goes down somewhere between 2024 and 2030 (a path
+    must never decrease), for the three target tables: the row's territory, year and
+    how many yearly steps decrease."""
+    from indicata.sources.tables import read_entity
+
+    specs = [(L.META_BRASIL, F.lit(None).cast("string")), (L.META_UF, F.col("sigla_uf")), (L.META_MUNICIPIO, F.col("id_municipio"))]
+    parts = []
+    for spec, territory in specs:
+        rows = read_entity(spark, data_dir, spec)
+        steps = [
+            F.coalesce((F.col(b) < F.col(a)).cast("int"), F.lit(0)) for a, b in zip(L.TARGETS, L.TARGETS[1:])
+        ]
+        down = sum(steps[1:], steps[0])
+        parts.append(
+            rows.select(
+                F.lit(spec.name).alias("entidade"), territory.alias("territorio"), "ano", down.alias("quedas")
+            ).where(F.col("quedas") > 0)
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def revised_result_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Municipal result keys delivered more than once with different rates (revisions),
+    with the number of distinct rates and their range. One aggregation by key."""
+    from indicata.sources.tables import read_entity
+
+    rows = read_entity(spark, data_dir, L.INDICADOR_MUNICIPIO)
+    out = rows.groupBy("ano", "id_municipio", "serie", "rede").agg(
+        F.count_distinct("taxa_alfabetizacao").alias("versoes"),
+        F.min("taxa_alfabetizacao").alias("taxa_min"),
+        F.max("taxa_alfabetizacao").alias("taxa_max"),
+    )
+    return out.where(F.col("versoes") > 1)

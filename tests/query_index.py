@@ -43,4 +43,6 @@ JOBS = {
     "profile_describe": profiling.profile_describe,
     "profile_box_stats": profiling.profile_box_stats,
     "profile_histogram": profiling.profile_histogram,
+    "audit_target_path": reports.audit_target_path,
+    "revised_result_keys": reports.revised_result_keys,
 }
