@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from indicata.functions.numeric import pct
 
@@ -66,18 +67,28 @@ class RowRule:
     lo: float | None = None
     hi: float | None = None
 
-    def expr(self) -> Column:
+    def expr(self, numeric_nan: bool = True) -> Column:
         c = F.col(self.column)
         if self.kind == "length":
             ok = c.isNotNull() & (F.length(c) == self.length)
         elif self.kind == "range":
-            ok = c.isNotNull() & ~F.isnan(c) & c.between(self.lo, self.hi)
+            ok = c.isNotNull() & c.between(self.lo, self.hi)
+            if numeric_nan:
+                ok = ok & ~F.isnan(c)
         elif self.kind == "not_null":
             ok = c.isNotNull()
         else:
             raise ValueError(f"unknown rule kind {self.kind!r}")
         return F.coalesce(ok, F.lit(False))
 
+    def pushable(self) -> Column:
+        """A plain predicate every passing row satisfies, simple enough for the Parquet
+        scan to evaluate (and to prune year partitions with)."""
+        c = F.col(self.column)
+        if self.kind == "range":
+            return c.isNotNull() & (c >= self.lo) & (c <= self.hi)
+        return c.isNotNull()
+
 
 class GateFailed(RuntimeError):
     """Raised after a gate report when a FAIL-level check is violated."""
@@ -178,9 +189,14 @@ def score_counts(rows_read: int, violations: Sequence[int | None], checks: Seque
     }
 
 
+def _is_fractional(df: DataFrame, column: str) -> bool:
+    return isinstance(df.schema[column].dataType, (T.DoubleType, T.FloatType))
+
+
 def row_flags(df: DataFrame, rules: Sequence[RowRule], verdict: str = "_dq_passou") -> DataFrame:
-    """Add one never-NULL flag per rule and the verdict: the AND of the gating flags."""
-    flagged = df.withColumns({r.flag: r.expr() for r in rules})
+    """Add one never-NULL flag per rule and the verdict: the AND of the gating flags.
+    The NaN test of a range rule applies to fractional columns only."""
+    flagged = df.withColumns({r.flag: r.expr(_is_fractional(df, r.column)) for r in rules})
     gating = [F.col(r.flag) for r in rules if r.gating]
     ok = F.lit(True)
     for g in gating:

@@ -38,9 +38,21 @@ def refine(df: DataFrame, spec: EntitySpec, run: RunContext | None = None) -> Da
     return row_flags(out, spec.rules, VERDICT)
 
 
+def passing(flagged: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Rows whose verdict is true. The plain predicates implied by the gating rules on
+    unrounded columns are stated as well, so they reach the scan as pushed filters (and
+    prune year partitions of a lake table); the verdict stays the deciding test."""
+    rounded = set(spec.round_cols)
+    out = flagged
+    for rule in spec.rules:
+        if rule.gating and rule.column not in rounded:
+            out = out.where(rule.pushable())
+    return out.where(F.col(VERDICT))
+
+
 def passing_rows(spark: SparkSession, data_dir: str, spec: EntitySpec) -> DataFrame:
     """The rows of a raw table that pass silver, rounded and flagged."""
-    return refine(read_entity(spark, data_dir, spec), spec).where(F.col(VERDICT))
+    return passing(refine(read_entity(spark, data_dir, spec), spec), spec)
 
 
 def quarantined(flagged: DataFrame, spec: EntitySpec, run: RunContext) -> DataFrame:

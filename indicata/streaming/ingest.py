@@ -105,10 +105,14 @@ def start_risk_sink(
     messages: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True, name: str | None = None
 ) -> StreamingQuery:
     """Start the classify-and-append query. With ``available_now`` it consumes what is
-    in the log when it starts and then stops on its own; otherwise it runs until stopped."""
+    in the log when it starts and then stops on its own; otherwise it runs until stopped.
+
+    Events are hashed by their hour partition before the sink, so each micro-batch
+    writes one file per hour present (not one per input partition and hour) and the
+    hours are written by many tasks in parallel."""
+    events = risk_events(messages).repartition(*PARTITIONS)
     writer = (
-        risk_events(messages)
-        .writeStream.format("parquet")
+        events.writeStream.format("parquet")
         .outputMode("append")
         .partitionBy(*PARTITIONS)
         .option("checkpointLocation", checkpoint)
