@@ -82,8 +82,3 @@ def nearest_centre(model: PipelineModel, features: Sequence[str]) -> Column:
         pairs.append(F.struct(d.alias("d"), F.lit(k).alias("k")))
     return F.array_min(F.array(*pairs))["k"]
 
-
-def rmse(predictions: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
-    """Root mean squared error as a one-row aggregate."""
-    err = F.col(label) - F.col(prediction)
-    return predictions.agg(F.sqrt(F.avg(err * err)).alias("rmse"), F.count(F.lit(1)).alias("n"))

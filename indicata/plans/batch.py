@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from indicata import literacy as L
 from indicata.context import RunContext
 from indicata.operators.quality import PASS, GateFailed, score_counts
+from indicata.operators.aggregates import table_counts
 from indicata.operators.snapshot import folder_fingerprint, partition_counts, partition_fingerprint, snapshot_diff
 from indicata.plans.bronze import bronze_ingest, gates, raw_sources, violation_table
 from indicata.plans.gold import gold_publish, pass_schema
@@ -140,14 +141,7 @@ def gold_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows stored in each published gold view, read back from its folder."""
     lake, _, _ = gold_lake(spark, data_dir, "gold-counts")
-    parts = [
-        spark.read.parquet(lake.gold(v)).agg(F.count(F.lit(1)).alias("linhas")).select(F.lit(v).alias("visao"), "linhas")
-        for v in L.GOLD_VIEWS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return table_counts({v: spark.read.parquet(lake.gold(v)) for v in L.GOLD_VIEWS}, "visao")
 
 
 def batch_run(spark: SparkSession, data_dir: str) -> DataFrame:

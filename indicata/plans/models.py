@@ -5,7 +5,9 @@ All three start from one feature row per (municipality, grade, year) of the pass
 municipal-network results: rate, score, the nine level shares (0 plus a flag when the
 year did not publish them) and the gap to the unit's 2025 target (0 plus a flag when it
 has none). Repeated keys are reduced to one row first, so a re-delivered result does
-not count twice.
+not count twice. The feature rows are checkpointed to the shared checkpoint folder
+before fitting: the optimisers pass over them many times, and a written table both
+spares recomputing features per pass and survives the loss of an executor.
 """
 
 from __future__ import annotations
@@ -76,7 +78,7 @@ def rate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("_teste"), F.lit("teste"))
         .otherwise(F.lit("treino"))
     )
-    rows = rows.withColumn("conjunto", role).drop("_teste")
+    rows = rows.withColumn("conjunto", role).drop("_teste").checkpoint()
     train = rows.where(F.col("conjunto") == "treino")
     out_cols = ["id_municipio", "serie", "ano", "taxa_alfabetizacao", "taxa_seguinte", "conjunto"]
     if train.isEmpty():
@@ -113,7 +115,7 @@ def target_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("eventos_stream").isNull().cast("double").alias("sem_stream"),
     )
     label = F.when(F.col("meta_2030").isNotNull(), (F.col("taxa_alfabetizacao") < F.col("meta_2030")).cast("double"))
-    rows = rows.withColumn("rotulo", label)
+    rows = rows.withColumn("rotulo", label).checkpoint()
     features = [c for c in BASE_FEATURES if c not in ("gap_meta_2025", "sem_meta")] + [
         "taxa_stream",
         "pct_critico_stream",
@@ -137,7 +139,7 @@ def vulnerability_clustering(spark: SparkSession, data_dir: str, k: int = 4) ->
     standardised rate, target gap and level shares; clusters are numbered 1 (most
     vulnerable, lowest mean rate) to k."""
     feats = unit_features(spark, data_dir)
-    latest = greatest_per_key(feats, ["id_municipio", "serie"], ["ano"])
+    latest = greatest_per_key(feats, ["id_municipio", "serie"], ["ano"]).checkpoint()
     n = latest.count()
     if n == 0:
         return latest.select("id_municipio", "serie", "ano", "taxa_alfabetizacao", "gap_meta_2025").withColumns(
