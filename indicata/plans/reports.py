@@ -7,7 +7,7 @@ the publishing jobs live in :mod:`indicata.plans.batch`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indicata import literacy as L
@@ -17,6 +17,7 @@ from indicata.operators.aggregates import status_summary
 from indicata.operators.ranking import rank_within
 from indicata.plans import gold
 from indicata.plans.silver import passing_rows
+from indicata.sources.tables import read_entity
 
 
 def _silver(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -167,8 +168,6 @@ def audit_target_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target rows whose yearly path goes down somewhere between 2024 and 2030 (a path
     must never decrease), for the three target tables: the row's territory, year and
     how many yearly steps decrease."""
-    from indicata.sources.tables import read_entity
-
     specs = [(L.META_BRASIL, F.lit(None).cast("string")), (L.META_UF, F.col("sigla_uf")), (L.META_MUNICIPIO, F.col("id_municipio"))]
     parts = []
     for spec, territory in specs:
@@ -191,8 +190,6 @@ def audit_target_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def revised_result_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipal result keys delivered more than once with different rates (revisions),
     with the number of distinct rates and their range. One aggregation by key."""
-    from indicata.sources.tables import read_entity
-
     rows = read_entity(spark, data_dir, L.INDICADOR_MUNICIPIO)
     out = rows.groupBy("ano", "id_municipio", "serie", "rede").agg(
         F.count_distinct("taxa_alfabetizacao").alias("versoes"),
@@ -200,3 +197,25 @@ def revised_result_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("taxa_alfabetizacao").alias("taxa_max"),
     )
     return out.where(F.col("versoes") > 1)
+
+
+def unit_trend_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year change of each municipality's municipal-network rate per grade.
+
+    Rows are first reduced to one mean per (municipality, grade, year), a partial
+    aggregate, so repeated deliveries of one key never pile into one task; the lag to
+    the previous assessed year then runs over at most one row per year of a unit."""
+    rows = gold.municipal_network(_silver(spark, data_dir, "indicador_municipio"))
+    per_year = rows.groupBy("id_municipio", "serie", "ano").agg(
+        F.count(F.lit(1)).alias("linhas"), mean_2dp("taxa_alfabetizacao").alias("taxa_media")
+    )
+    w = Window.partitionBy("id_municipio", "serie").orderBy("ano")
+    return per_year.select(
+        "id_municipio",
+        "serie",
+        "ano",
+        "linhas",
+        "taxa_media",
+        F.lag("ano").over(w).alias("ano_anterior"),
+        F.round(F.col("taxa_media") - F.lag("taxa_media").over(w), 2).alias("variacao_pp"),
+    )

@@ -34,8 +34,10 @@ EVENT_FIELDS = T.StructType(
 )
 EVENT_COLUMNS = [f.name for f in EVENT_FIELDS.fields]
 
-# An ISO-8601 time that names its offset: "Z", "+hh:mm", "+hhmm" or "+hh".
-_HAS_OFFSET = r"(?i)(z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+# An ISO-8601 clock time followed by its offset: "Z", "+hh:mm", "+hhmm" or "+hh".
+_HAS_OFFSET = r"(?i)[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?\s*(z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+# A calendar date without a time of day (midnight UTC).
+_DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _DAY_MICROS = 86_400_000_000
 _HOUR_MICROS = 3_600_000_000
 
@@ -68,7 +70,11 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 def parse_event_time(text: Column) -> Column:
     """ISO-8601 text to a timestamp: an explicit offset is honoured, text without one is
     read as UTC, and unparsable text (including impossible dates) gives NULL."""
-    as_utc = F.when(text.rlike(_HAS_OFFSET), text).otherwise(F.concat(text, F.lit("Z")))
+    as_utc = (
+        F.when(text.rlike(_HAS_OFFSET), text)
+        .when(text.rlike(_DATE_ONLY), F.concat(text, F.lit("T00:00:00Z")))
+        .otherwise(F.concat(text, F.lit("Z")))
+    )
     return F.try_to_timestamp(as_utc)
 
 

@@ -45,4 +45,5 @@ JOBS = {
     "profile_histogram": profiling.profile_histogram,
     "audit_target_path": reports.audit_target_path,
     "revised_result_keys": reports.revised_result_keys,
+    "unit_trend_view": reports.unit_trend_view,
 }

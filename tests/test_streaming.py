@@ -37,9 +37,13 @@ def test_decode_keeps_bad_messages_and_parses_times(spark):
         (7, "t", 0, None, b'{"id_municipio": "3550308", "ano": 20', BROKER),
         (8, "t", 0, None, b'{"id_municipio": "35\xff"}', BROKER),
         (9, "t", 0, None, None, BROKER),
+        event(10, ts="2026-09-10"),
+        event(11, ts="2026-09-10T23:59:59.123456-0300"),
     ]
     out = {r["msg_offset"]: r for r in classify_events(decode_messages(log(spark, rows))).collect()}
-    assert len(out) == 9
+    assert len(out) == 11
+    assert (out[10]["day"], out[10]["hour"]) == (10, 0)
+    assert (out[11]["day"], out[11]["hour"]) == (11, 2)
     assert out[1]["event_ts"] == datetime(2026, 9, 10, 11, 0) and out[1]["hour"] == 11
     assert out[2]["hour"] == 11 and out[3]["hour"] == 11
     assert out[4]["event_ts"] is None and out[5]["event_ts"] is None and out[4]["year"] is None
