@@ -95,6 +95,7 @@ class EntitySpec:
     checks: tuple[Check, ...]
     rules: tuple[RowRule, ...]
     round_cols: tuple[str, ...] = ()
+    round_prefix: str | None = None
     decode: dict[str, str] = field(default_factory=dict)
 
     @property
@@ -105,7 +106,7 @@ class EntitySpec:
 _YEAR_RULE = RowRule("_dq_ano_valido", "range", "ano", MSG_YEAR, lo=YEAR_MIN, hi=YEAR_MAX)
 _YEAR_RULE_SHORT = RowRule("_dq_ano_valido", "range", "ano", MSG_YEAR_SHORT, lo=YEAR_MIN, hi=YEAR_MAX)
 _RESULT_ROUND = ("taxa_alfabetizacao", "media_portugues")
-_TARGET_ROUND = ("taxa_alfabetizacao", *TARGETS)
+_TARGET_ROUND = ("taxa_alfabetizacao",)
 
 INDICADOR_MUNICIPIO = EntitySpec(
     name="indicador_municipio",
@@ -159,6 +160,7 @@ META_BRASIL = EntitySpec(
     ),
     rules=(RowRule("_dq_chave_valida", "not_null", "ano"), _YEAR_RULE),
     round_cols=_TARGET_ROUND,
+    round_prefix=TARGET_PREFIX,
 )
 
 META_UF = EntitySpec(
@@ -169,6 +171,7 @@ META_UF = EntitySpec(
     checks=(Check("not_null", "sigla_uf", FAIL), Check("not_null", "ano", FAIL)),
     rules=(RowRule("_dq_chave_valida", "not_null", "sigla_uf", MSG_STATE_NULL), _YEAR_RULE_SHORT),
     round_cols=_TARGET_ROUND,
+    round_prefix=TARGET_PREFIX,
 )
 
 META_MUNICIPIO = EntitySpec(
@@ -179,6 +182,7 @@ META_MUNICIPIO = EntitySpec(
     checks=(Check("not_null", "id_municipio", FAIL), Check("not_null", "ano", FAIL)),
     rules=(RowRule("_dq_chave_valida", "not_null", "id_municipio", MSG_MUNICIPALITY_NULL), _YEAR_RULE_SHORT),
     round_cols=_TARGET_ROUND,
+    round_prefix=TARGET_PREFIX,
 )
 
 ENTITIES: tuple[EntitySpec, ...] = (INDICADOR_MUNICIPIO, INDICADOR_UF, META_BRASIL, META_UF, META_MUNICIPIO)

@@ -21,6 +21,7 @@ from indicata.context import RunContext
 from indicata.functions.hashing import record_hash
 from indicata.literacy import ENTITIES, EntitySpec
 from indicata.operators.quality import GateFailed, score_counts, violation_counts
+from indicata.operators.transforms import lineage_stamp
 from indicata.plans.concurrency import each
 from indicata.sources.lake import Lake, partition_overwrite
 from indicata.sources.tables import read_entity
@@ -42,15 +43,16 @@ def bronze_frame(raw: DataFrame, spec: EntitySpec, run: RunContext, source_file:
     """Raw rows plus ``_record_hash`` (MD5 of the business key, NULL parts skipped) and
     the lineage columns. ``source_file`` defaults to the entity's table name."""
     source = source_file if source_file is not None else F.lit(spec.table)
-    return raw.withColumns(
+    hashed = raw.withColumn("_record_hash", record_hash(spec.key))
+    return lineage_stamp(
+        hashed,
         {
-            "_record_hash": record_hash(spec.key),
-            "_ingestion_timestamp": F.lit(run.stamp),
-            "_ingestion_date": F.lit(run.date),
-            "_source_entity": F.lit(spec.name),
+            "_ingestion_timestamp": run.stamp,
+            "_ingestion_date": run.date,
+            "_source_entity": spec.name,
             "_source_file": source,
-            "_job_name": F.lit(run.job_name),
-        }
+            "_job_name": run.job_name,
+        },
     )
 
 

@@ -28,6 +28,7 @@ from indicata.functions.codes import prefix_lookup, target_gap, target_status
 from indicata.functions.numeric import mean_2dp
 from indicata.operators.aggregates import grouped_stats
 from indicata.operators.ranking import rank_within
+from indicata.operators.transforms import lineage_stamp, project_rename, segment_filter
 from indicata.plans.concurrency import each
 from indicata.plans.silver import VERDICT, passing_rows
 from indicata.sources.lake import Lake, partition_overwrite, partitioned_scan
@@ -39,7 +40,8 @@ def state_of(code: str = "id_municipio") -> Column:
 
 
 def municipal_network(df: DataFrame) -> DataFrame:
-    return df.where(F.col("rede") == L.MUNICIPAL_NETWORK)
+    """Rows of the municipal school network."""
+    return segment_filter(df, rede=L.MUNICIPAL_NETWORK)
 
 
 def unit_attainment(results: DataFrame, targets: DataFrame) -> DataFrame:
@@ -53,12 +55,15 @@ def unit_attainment(results: DataFrame, targets: DataFrame) -> DataFrame:
     facts = municipal_network(results).select(
         "id_municipio", "ano", "serie", "taxa_alfabetizacao", "media_portugues"
     )
-    tgt = targets.select(
-        "id_municipio",
-        "ano",
-        F.col("meta_alfabetizacao_2025").alias("meta_2025"),
-        F.col("meta_alfabetizacao_2030").alias("meta_2030"),
-        "nivel_alfabetizacao",
+    tgt = project_rename(
+        targets,
+        {
+            "id_municipio": "id_municipio",
+            "ano": "ano",
+            "meta_alfabetizacao_2025": "meta_2025",
+            "meta_alfabetizacao_2030": "meta_2030",
+            "nivel_alfabetizacao": "nivel_alfabetizacao",
+        },
     )
     joined = facts.join(tgt, ["id_municipio", "ano"], "left")
     return joined.select(
@@ -110,7 +115,7 @@ def target_comparison(state_results: DataFrame, national: DataFrame, state_targe
     measured size rather than by a hint.
     """
     rates = (
-        state_results.where(F.col("rede") == L.TOTAL_NETWORK)
+        segment_filter(state_results, rede=L.TOTAL_NETWORK)
         .groupBy("sigla_uf", "ano")
         .agg(mean_2dp("taxa_alfabetizacao").alias("taxa_uf"))
     )
@@ -176,9 +181,7 @@ def gold_publish(spark: SparkSession, lake: Lake, run: RunContext) -> DataFrame:
     views = build_views(silver_from_lake(spark, lake))
 
     def publish(name: str) -> tuple[str, int]:
-        stamped = views[name].withColumns(
-            {"_gold_processed_at": F.lit(run.stamp), "_ingestion_date": F.lit(run.date)}
-        )
+        stamped = lineage_stamp(views[name], {"_gold_processed_at": run.stamp, "_ingestion_date": run.date})
         return name, partition_overwrite(stamped, lake.gold(name), ("ano",))
 
     return spark.createDataFrame(each(publish, L.GOLD_VIEWS), "visao string, linhas bigint")

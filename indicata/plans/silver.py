@@ -21,6 +21,7 @@ from indicata.functions.codes import code_decode
 from indicata.functions.numeric import round2
 from indicata.literacy import ENTITIES, ENTITY_BY_NAME, EntitySpec
 from indicata.operators.quality import quarantine_reason, routing_counts, row_flags, split_routes
+from indicata.operators.transforms import round_by_prefix
 from indicata.plans.concurrency import each
 from indicata.sources.lake import Lake, overwrite_partition, partition_overwrite, partitioned_scan
 from indicata.sources.tables import read_entity
@@ -31,6 +32,8 @@ VERDICT = "_dq_passou"
 def refine(df: DataFrame, spec: EntitySpec, run: RunContext | None = None) -> DataFrame:
     """Round, decode and flag one entity's rows (no rows are dropped)."""
     out = df.withColumns({c: round2(c) for c in spec.round_cols})
+    if spec.round_prefix:
+        out = round_by_prefix(out, spec.round_prefix)
     if spec.decode:
         out = out.withColumn("rede_desc", code_decode("rede", spec.decode))
     if run is not None:
