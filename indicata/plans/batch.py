@@ -21,9 +21,10 @@ from indicata.operators.aggregates import table_counts
 from indicata.operators.snapshot import folder_fingerprint, partition_counts, partition_fingerprint, snapshot_diff
 from indicata.plans.bronze import bronze_ingest, gates, raw_sources, violation_table
 from indicata.plans.gold import gold_publish, pass_schema
-from indicata.plans.silver import silver_refine
+from indicata.plans.silver import routing_summary, silver_refine
 from indicata.session import fresh_dir
 from indicata.sources.lake import Lake, catalog_register, partition_count, partitioned_scan
+from indicata.streaming.jobs import DATABASE, LOG_FILE, ingest_log
 
 JOB = "indicata-batch"
 
@@ -77,8 +78,6 @@ def silver_refine_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per raw entity: table-level gate result beside row-level routing."""
-    from indicata.plans.silver import routing_summary
-
     verdicts = gates(raw_sources(spark, data_dir), L.ENTITIES)
     gate = spark.createDataFrame(
         [
@@ -214,8 +213,6 @@ def gold_rerun_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_register_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish gold and ingest the stream, register the four views and the stream
     output as external SQL tables, and report partitions and rows the catalog sees."""
-    from indicata.streaming.jobs import DATABASE, LOG_FILE, ingest_log
-
     lake, _, _ = gold_lake(spark, data_dir, "catalog")
     ingest_log(spark, data_dir, lake, LOG_FILE)
     folders = {v: lake.gold(v) for v in L.GOLD_VIEWS}

@@ -30,7 +30,7 @@ from indicata.operators.aggregates import grouped_stats
 from indicata.operators.ranking import rank_within
 from indicata.operators.transforms import lineage_stamp, project_rename, segment_filter
 from indicata.plans.concurrency import each
-from indicata.plans.silver import VERDICT, passing_rows
+from indicata.plans.silver import VERDICT, bronze_schema, passing_rows
 from indicata.sources.lake import Lake, partition_overwrite, partitioned_scan
 
 
@@ -158,8 +158,6 @@ def silver_from_raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def pass_schema(spec: L.EntitySpec) -> T.StructType:
     """Schema of a silver pass table as stored (``ano`` comes from the directory)."""
-    from indicata.plans.silver import bronze_schema
-
     fields = list(bronze_schema(spec).fields)
     if spec.decode:
         fields.append(T.StructField("rede_desc", T.StringType()))
