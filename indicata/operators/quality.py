@@ -38,16 +38,25 @@ class Check:
     hi: float | None = None
     values: tuple[str, ...] = ()
 
-    def violations(self) -> Column | None:
-        c = F.col(self.column)
+    def violated(self, c: Column | None = None) -> Column | None:
+        """Per-row test: does this value violate the check? ``c`` defaults to the
+        check's column; NULL for a check of unknown kind."""
+        c = F.col(self.column) if c is None else c
         if self.kind == "not_null":
-            return F.count_if(c.isNull())
+            return c.isNull()
         if self.kind == "range":
-            return F.count_if(c.isNotNull() & (F.isnan(c) | ~c.between(self.lo, self.hi)))
+            return c.isNotNull() & (F.isnan(c) | ~c.between(self.lo, self.hi))
         if self.kind == "in_set":
-            return F.count_if(c.isNotNull() & ~c.cast("string").isin(*self.values))
+            return c.isNotNull() & ~c.cast("string").isin(*self.values)
         return None
 
+    def violations(self, c: Column | None = None, where: Column | None = None) -> Column | None:
+        """Aggregate: rows violating the check (among rows satisfying ``where``)."""
+        bad = self.violated(c)
+        if bad is None:
+            return None
+        return F.count_if(bad if where is None else (where & bad))
+
 
 @dataclass(frozen=True)
 class RowRule:

@@ -7,8 +7,6 @@ selects the fixed schema used to read it.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +17,7 @@ from indicata.operators.quality import GateFailed, score_counts, violation_count
 from indicata.plans.bronze import bronze_frame
 from indicata.plans.concurrency import each
 from indicata.session import fresh_dir
-from indicata.sources.delimited import csv_typed_scan, file_entity
+from indicata.sources.delimited import CSV_OPTIONS, clean_line, csv_typed_scan, ddl, file_entity
 from indicata.sources.lake import Lake, partition_overwrite
 from indicata.sources.tables import read_table
 
@@ -55,28 +53,50 @@ def csv_typed_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_entity(delivered_lines(spark, data_dir), L.INDICADOR_MUNICIPIO)
 
 
+def file_gates(lines: DataFrame) -> DataFrame:
+    """Per delivered file: its entity, data rows and the violation counts of that
+    entity's checks, from one scan of the lines. Each line is parsed with the schema of
+    its own file's entity, and every entity's checks count only that entity's rows."""
+    entity = file_entity(F.col("file_name"))
+    text = clean_line(F.col("line"))
+    data = lines.where((F.col("line_no") > 1) & (text != "")).select(
+        "file_name",
+        entity.alias("entidade"),
+        *[
+            F.when(entity == spec.name, F.from_csv(text, ddl(spec.schema), CSV_OPTIONS)).alias(f"_r_{spec.name}")
+            for spec in L.ENTITIES
+        ],
+    )
+    counts = [F.count(F.lit(1)).alias("rows_read")]
+    for spec in L.ENTITIES:
+        mine = F.col("entidade") == spec.name
+        per_check = [
+            (c.violations(F.col(f"_r_{spec.name}.`{c.column}`"), mine) if c.violated() is not None else F.lit(None)).cast("long")
+            for c in spec.checks
+        ]
+        counts.append(F.array(*per_check).cast("array<bigint>").alias(f"_v_{spec.name}"))
+    return data.groupBy("file_name", "entidade").agg(*counts)
+
+
 def csv_bronze_ingest(
     spark: SparkSession, lines: DataFrame, lake: Lake, run: RunContext, fail_on_error: bool = True
 ) -> DataFrame:
     """Ingest every delivered file into bronze and report per file.
 
-    Per entity, one aggregation grouped by file evaluates the entity's checks on the
-    typed rows (all entities in one job); files without a violated FAIL check are then
-    written in one write per entity, with ``_source_file`` naming each row's file. With
+    One scan of the lines evaluates every file's checks (see :func:`file_gates`); files
+    without a violated FAIL check are then written in one write per entity, with
+    ``_source_file`` naming each row's file. With
     ``fail_on_error`` the run raises :class:`GateFailed` after writing and reporting
     when any file failed.
     """
     typed = {spec.name: typed_entity(lines, spec) for spec in L.ENTITIES}
-    parts = [
-        violation_counts(typed[spec.name], spec.checks, by=["file_name"]).select(F.lit(spec.name).alias("entidade"), "*")
-        for spec in L.ENTITIES
-    ]
-    per_file = reduce(DataFrame.unionByName, parts).collect()
     rows = []
     ok_files: dict[str, list[str]] = {spec.name: [] for spec in L.ENTITIES}
-    for r in per_file:
-        spec = L.ENTITY_BY_NAME[r["entidade"]]
-        s = score_counts(r["rows_read"], r["violacoes"], spec.checks)
+    for r in file_gates(lines).collect():
+        spec = L.ENTITY_BY_NAME.get(r["entidade"])
+        if spec is None:
+            continue
+        s = score_counts(r["rows_read"], r[f"_v_{spec.name}"], spec.checks)
         rows.append((r["file_name"], spec.name, s["rows_read"], s["checks_passed"], s["fail_checks"], s["score"], s["written"]))
         if s["written"]:
             ok_files[spec.name].append(r["file_name"])

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BOM = "﻿"
+BOM = "\ufeff"  # the byte-order mark some editors write before the header
+# Options of every typed read: a malformed cell becomes NULL, an empty cell is NULL.
+CSV_OPTIONS = {"mode": "PERMISSIVE", "nullValue": ""}
 
 
 def ddl(schema: T.StructType) -> str:
@@ -62,7 +64,7 @@ def csv_typed_scan(lines: DataFrame, schema: T.StructType, strict: bool = False)
         check_headers(lines, schema)
     text = clean_line(F.col("line"))
     data = lines.where((F.col("line_no") > 1) & (text != ""))
-    parsed = F.from_csv(text, ddl(schema), {"mode": "PERMISSIVE", "nullValue": ""})
+    parsed = F.from_csv(text, ddl(schema), CSV_OPTIONS)
     return data.select("file_name", F.col("line_no").cast("int").alias("line_no"), parsed.alias("_r")).select(
         "file_name", "line_no", *[F.col(f"_r.`{f.name}`").alias(f.name) for f in schema.fields]
     )

@@ -56,3 +56,9 @@ def test_latest_year_is_a_broadcast_one_row_aggregate(spark, sf001):
 def test_profiles_do_not_hold_values_in_one_buffer(spark, sf001):
     text = plan(profiling.profile_box_stats(spark, sf001))
     assert "percentile(" not in text.lower()
+
+
+def test_delivery_gates_scan_the_lines_once(spark, sf001):
+    from indicata.plans.deliveries import delivered_lines, file_gates
+
+    assert plan(file_gates(delivered_lines(spark, sf001))).count("FileScan") == 1
