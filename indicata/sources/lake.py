@@ -94,10 +94,6 @@ def partitioned_scan(
     return df
 
 
-def table_schema_with(schema: T.StructType, *fields: T.StructField) -> T.StructType:
-    return T.StructType(list(schema.fields) + list(fields))
-
-
 def catalog_register(spark: SparkSession, database: str, name: str, path: str) -> str:
     """Expose a partitioned Parquet folder as an external SQL table and discover its
     partitions. Safe to repeat: an existing table over the same folder is kept, one

@@ -1,51 +1,6 @@
 """Query name to library job, for the queries that have reference SQL."""
 
-from indicata.plans import batch, exploration, profiling, reports, silver
+from indicata.jobs import JOBS
+from indicata.plans.sql import reference_sql
 
-JOBS = {
-    "unit_attainment_view": reports.unit_attainment_view,
-    "state_trend_view": reports.state_trend_view,
-    "unit_ranking_view": reports.unit_ranking_view,
-    "state_target_comparison_view": reports.state_target_comparison_view,
-    "audit_duplicate_keys": reports.audit_duplicate_keys,
-    "audit_required_nulls": reports.audit_required_nulls,
-    "audit_code_format": reports.audit_code_format,
-    "audit_rate_range": reports.audit_rate_range,
-    "audit_ranking_orphans": reports.audit_ranking_orphans,
-    "top10_per_state": reports.top10_per_state,
-    "state_trend_report": reports.state_trend_report,
-    "attainment_status_summary": reports.attainment_status_summary,
-    "state_target_report": reports.state_target_report,
-    "state_attainment_summary": reports.state_attainment_summary,
-    "unit_gap_ranking": reports.unit_gap_ranking,
-    "state_municipal_consistency": reports.state_municipal_consistency,
-    "latest_period_rows": exploration.latest_period_rows,
-    "territory_target_gap": exploration.territory_target_gap,
-    "dedup_by_key": exploration.dedup_by_key,
-    "period_pivot_delta": exploration.period_pivot_delta_job,
-    "attainment_share": exploration.attainment_share,
-    "region_league": exploration.region_league,
-    "batch_risk_bands": exploration.batch_risk_bands,
-    "unit_rate_delta": exploration.unit_rate_delta,
-    "routing_summary": silver.routing_summary,
-    "silver_refine": batch.silver_refine_job,
-    "partition_counts": batch.partition_counts_job,
-    "quality_gate_report": batch.quality_gate_report,
-    "bronze_ingest": batch.bronze_ingest_job,
-    "quality_scorecard": batch.quality_scorecard,
-    "gold_publish": batch.gold_publish_job,
-    "gold_view_counts": batch.gold_view_counts,
-    "batch_run": batch.batch_run,
-    "row_quality_flags": silver.row_quality_flags,
-    "profile_periods": profiling.profile_periods,
-    "profile_value_counts": profiling.profile_value_counts,
-    "profile_distinct": profiling.profile_distinct,
-    "profile_describe": profiling.profile_describe,
-    "profile_box_stats": profiling.profile_box_stats,
-    "profile_histogram": profiling.profile_histogram,
-    "audit_target_path": reports.audit_target_path,
-    "revised_result_keys": reports.revised_result_keys,
-    "unit_trend_view": reports.unit_trend_view,
-    "profile_nulls": profiling.profile_nulls,
-    "top_n_states": exploration.top_n_states,
-}
+JOBS = {name: JOBS[name] for name in reference_sql()}
