@@ -2,15 +2,16 @@
 
 Everything here is a map-side-combinable aggregate (count, sum, min, max, max of a
 struct), so hot keys are pre-aggregated in each task before the shuffle. Global scalars
-such as "the latest year" are one-row aggregates, and rows are matched to them with an
-equi-join against that single broadcast row.
+such as "the latest year" are one-row aggregates: rows are matched to them with an
+equi-join against that single broadcast row, or, where a job needs them as values
+(the first and last period of a comparison), the two scalars are collected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indicata.functions.numeric import hundredths, mean_2dp, pct, round2, stddev_2dp
@@ -70,32 +71,31 @@ def period_pivot_delta(
     """Per key: mean of ``measure`` in the first and in the last period present in the
     whole input, and their difference (2 decimals).
 
-    The rows are first reduced to exact sums per (key, period); the first and last
-    periods are then found over that small table, not over the rows. A key missing
-    either period gets NULL there; with a single period the delta is NULL.
+    The two periods are two scalars from one aggregate over the period column; the
+    means are then one conditional aggregation per key, merged map-side, so no step
+    gathers keys in one task. A key missing either period gets NULL there; with a
+    single period the delta is NULL.
     """
-    per = df.groupBy(key, period).agg(
-        F.sum(hundredths(measure)).alias("_s"), F.count(hundredths(measure)).alias("_n")
-    )
-    everything = Window.partitionBy()
-    per = per.withColumns(
-        {"_first": F.min(period).over(everything), "_last": F.max(period).over(everything)}
-    )
+    first, last = df.agg(F.min(period), F.max(period)).first()
+    h = hundredths(measure)
 
-    def mean_at(bound: str) -> Column:
-        s = F.sum(F.when(F.col(period) == F.col(bound), F.col("_s")))
-        n = F.sum(F.when(F.col(period) == F.col(bound), F.col("_n")))
+    def mean_at(p: object) -> Column:
+        at = F.col(period) == F.lit(p)
+        s = F.sum(F.when(at, h))
+        n = F.count(F.when(at, h))
         rounded = F.signum(s) * F.call_function("div", F.abs(s) * 2 + n, n * 2)
         return F.when(n > 0, rounded / 100).cast("double")
 
-    out = per.groupBy(key).agg(
-        F.first("_first").alias("ano_inicial"),
-        F.first("_last").alias("ano_final"),
-        mean_at("_first").alias(first_col),
-        mean_at("_last").alias(last_col),
+    out = df.groupBy(key).agg(mean_at(first).alias(first_col), mean_at(last).alias(last_col))
+    delta = round2(F.col(last_col) - F.col(first_col)) if first != last else F.lit(None).cast("double")
+    return out.select(
+        key,
+        F.lit(first).cast(df.schema[period].dataType).alias("ano_inicial"),
+        F.lit(last).cast(df.schema[period].dataType).alias("ano_final"),
+        first_col,
+        last_col,
+        delta.alias(delta_col),
     )
-    delta = F.when(F.col("ano_inicial") != F.col("ano_final"), round2(F.col(last_col) - F.col(first_col)))
-    return out.withColumn(delta_col, delta)
 
 
 def status_summary(df: DataFrame, keys: Sequence[str], gap: str, count_col: str, mean_col: str) -> DataFrame:

@@ -19,7 +19,7 @@ tgt AS (
         FROM municipal_targets WHERE id_municipio IS NOT NULL) WHERE rn = 1
 ),
 c AS (
-    SELECT count(*) FILTER (WHERE t.meta IS NOT NULL AND NOT isnan(t.meta)) AS com_meta,
+    SELECT count(*) FILTER (WHERE t.meta IS NOT NULL) AS com_meta,
            count(*) FILTER (WHERE t.meta IS NOT NULL AND NOT isnan(t.meta) AND l.taxa_alfabetizacao >= t.meta) AS atingiu
     FROM latest l LEFT JOIN tgt t ON l.id_municipio = t.id_municipio
 )
