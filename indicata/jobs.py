@@ -54,6 +54,7 @@ JOBS: dict[str, Job] = {
     "row_quality_flags": silver.row_quality_flags,
     "quarantine_reasons": silver.quarantine_reasons,
     "routing_summary": silver.routing_summary,
+    "quarantine_reason_counts": silver.quarantine_reason_counts,
     # lake layers, reruns and catalog
     "bronze_ingest": batch.bronze_ingest_job,
     "silver_refine": batch.silver_refine_job,
@@ -95,4 +96,5 @@ JOBS: dict[str, Job] = {
     "stream_unparsed_messages": stream.stream_unparsed_messages,
     "stream_batch_risk_compare": stream.stream_batch_risk_compare,
     "stream_event_lateness": stream.stream_event_lateness,
+    "stream_unit_risk": stream.stream_unit_risk,
 }

@@ -177,3 +177,21 @@ def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = spark.read.option("basePath", lake.quarantine(spec.name)).parquet(f"{lake.quarantine(spec.name)}/anomesdia={run.day}")
     head = ["id_municipio", "ano", "serie", "rede", "taxa_alfabetizacao", "_quarentena_motivo"]
     return stored.select(*head, *[c for c in stored.columns if c not in head])
+
+
+def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows per entity and combination of failed rules, largest first: where a
+    delivery's defects concentrate. One aggregation per entity, nothing written."""
+    parts = []
+    for spec in ENTITIES:
+        flagged = refine(read_entity(spark, data_dir, spec), spec)
+        _, rejected = split_routes(flagged, VERDICT)
+        parts.append(
+            rejected.groupBy(quarantine_reason(spec.rules).alias("motivos"))
+            .agg(F.count(F.lit(1)).alias("linhas"))
+            .select(F.lit(spec.name).alias("entidade"), "motivos", "linhas")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.orderBy(F.col("linhas").desc(), "entidade", "motivos")

@@ -70,10 +70,12 @@ def partition_overwrite(df: DataFrame, path: str, by: Sequence[str] = ("ano",),
     return int(obs.get.get("rows", 0))
 
 
-def overwrite_partition(df: DataFrame, path: str, column: str, value: str) -> int:
+def overwrite_partition(df: DataFrame, path: str, column: str, value: str, rebalance: bool = True) -> int:
     """Replace the single directory ``<path>/<column>=<value>``, even with zero rows;
-    other directories under ``path`` are kept. Returns the number of rows written."""
-    out, obs = _observed(df, "overwrite_partition")
+    other directories under ``path`` are kept. ``rebalance`` lets adaptive execution
+    merge the many small task outputs of a sparse set (such as rejected rows) into a few
+    well-sized files. Returns the number of rows written."""
+    out, obs = _observed(df.hint("rebalance") if rebalance else df, "overwrite_partition")
     out.write.mode("overwrite").parquet(f"{path}/{column}={value}")
     return int(obs.get.get("rows", 0))
 

@@ -1,9 +1,12 @@
 """Jobs over tiny hand-built data folders, for rules the regular tables may not exercise."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from indicata import literacy as L
 from indicata.plans import exploration, reports
+from indicata.plans.silver import quarantine_reason_counts, routing_summary
+from indicata.streaming.jobs import classified_log, stream_unit_risk
 
 LEVELS_NULL = (None,) * 9
 TARGETS_NULL = (None,) * 7
@@ -92,3 +95,18 @@ def test_unknown_prefix_ranks_in_the_null_state_group(spark, folder):
     assert got == {"9912345": (None, 2), "0012345": (None, 1), "3550308": ("SP", 1)}
     orphans = [r["sigla_uf"] for r in reports.audit_ranking_orphans(spark, d).collect()]
     assert sorted(orphans, key=str) == sorted([None, "SP"], key=str)
+
+
+def test_quarantine_reason_counts_add_up_to_routing(spark, sf001):
+    counts = {}
+    for r in quarantine_reason_counts(spark, sf001).collect():
+        counts[r["entidade"]] = counts.get(r["entidade"], 0) + r["linhas"]
+        assert r["motivos"] != "" or r["entidade"] == "meta_brasil"
+    routed = {r["entidade"]: r["quarantined"] for r in routing_summary(spark, sf001).collect()}
+    assert {k: v for k, v in routed.items() if v} == counts
+
+
+def test_stream_unit_risk_matches_the_decoded_events(spark, sf001):
+    got = {r["id_municipio"]: r["eventos"] for r in stream_unit_risk(spark, sf001).collect()}
+    want = {r["id_municipio"]: r["count"] for r in classified_log(spark, sf001).where(F.col("id_municipio").isNotNull()).groupBy("id_municipio").count().collect()}
+    assert got == want
