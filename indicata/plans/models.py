@@ -22,6 +22,7 @@ from indicata.operators import learn
 from indicata.operators.aggregates import greatest_per_key
 from indicata.plans.gold import municipal_network
 from indicata.plans.silver import passing_rows
+from indicata.session import shared_dir
 from indicata.streaming.ingest import file_log, risk_events
 
 BASE_FEATURES = ["taxa_alfabetizacao", "media_portugues", *L.LEVELS, "niveis_ausentes", "gap_meta_2025", "sem_meta"]
@@ -62,6 +63,13 @@ def _held_out_units(features: DataFrame) -> DataFrame:
     return test.withColumn("_teste", F.lit(True))
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's shared checkpoint folder (resolved first, so the
+    folder exists before Spark needs it), with its lineage cut."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def rate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each municipality's rate in the next assessment cycle from its current
     rate, score, level shares and target gap, with a least-squares model trained on
@@ -78,7 +86,7 @@ def rate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("_teste"), F.lit("teste"))
         .otherwise(F.lit("treino"))
     )
-    rows = rows.withColumn("conjunto", role).drop("_teste").checkpoint()
+    rows = _checkpointed(rows.withColumn("conjunto", role).drop("_teste"))
     train = rows.where(F.col("conjunto") == "treino")
     out_cols = ["id_municipio", "serie", "ano", "taxa_alfabetizacao", "taxa_seguinte", "conjunto"]
     if train.isEmpty():
@@ -115,7 +123,7 @@ def target_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("eventos_stream").isNull().cast("double").alias("sem_stream"),
     )
     label = F.when(F.col("meta_2030").isNotNull(), (F.col("taxa_alfabetizacao") < F.col("meta_2030")).cast("double"))
-    rows = rows.withColumn("rotulo", label).checkpoint()
+    rows = _checkpointed(rows.withColumn("rotulo", label))
     features = [c for c in BASE_FEATURES if c not in ("gap_meta_2025", "sem_meta")] + [
         "taxa_stream",
         "pct_critico_stream",
@@ -139,7 +147,7 @@ def vulnerability_clustering(spark: SparkSession, data_dir: str, k: int = 4) ->
     standardised rate, target gap and level shares; clusters are numbered 1 (most
     vulnerable, lowest mean rate) to k."""
     feats = unit_features(spark, data_dir)
-    latest = greatest_per_key(feats, ["id_municipio", "serie"], ["ano"]).checkpoint()
+    latest = _checkpointed(greatest_per_key(feats, ["id_municipio", "serie"], ["ano"]))
     n = latest.count()
     if n == 0:
         return latest.select("id_municipio", "serie", "ano", "taxa_alfabetizacao", "gap_meta_2025").withColumns(
