@@ -163,7 +163,7 @@ def row_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = refine(read_entity(spark, data_dir, spec), spec)
     flags = [r.flag for r in spec.rules] + [VERDICT]
     head = ["id_municipio", "ano", "serie", "rede", "taxa_alfabetizacao"]
-    rest = [c for c in flagged.columns if c not in head and c not in flags]
+    rest = [c for c in spec.columns if c not in head]
     return flagged.select(*head, *flags, *rest)
 
 

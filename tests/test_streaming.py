@@ -8,6 +8,7 @@ from indicata import literacy as L
 from indicata.sources.lake import Lake
 from indicata.streaming.decode import classify_events, decode_messages
 from indicata.streaming.ingest import LOG_SCHEMA, file_log_stream, read_sink, start_risk_sink
+from indicata.streaming.jobs import stream_catch_up
 from indicata.streaming.publish import as_messages
 
 BROKER = datetime(2026, 9, 10, 12, 0, tzinfo=timezone.utc)
@@ -81,3 +82,12 @@ def test_publish_round_trip(spark):
     first = [r for r in back if r["msg_key"] == "1234567"][0]
     assert math.isnan(first["taxa_alfabetizacao"]) and first["media_portugues"] == 700.5
     assert "proporcao_aluno_nivel_0" not in [r for r in msgs.collect() if r["msg_key"]][0]["msg_value"]
+
+
+def test_catch_up_runs_drain_the_backlog_once(spark, tmp_path):
+    folder = tmp_path / "data"
+    spark.createDataFrame([event(i) for i in range(6)], LOG_SCHEMA).coalesce(1).write.parquet(str(folder / "staging"))
+    staged = next((folder / "staging").glob("part-*.parquet"))
+    staged.rename(folder / "stream_messages.parquet")
+    rows = {r["run_no"]: (r["novas_linhas"], r["total_linhas"]) for r in stream_catch_up(spark, str(folder)).collect()}
+    assert rows == {1: (6, 6), 2: (0, 6)}
