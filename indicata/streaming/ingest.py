@@ -68,19 +68,26 @@ def file_log_stream(
 
 
 def kafka_log_stream(
-    spark: SparkSession, bootstrap_servers: str, topic: str, fail_on_data_loss: bool = False
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    fail_on_data_loss: bool = False,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """A Kafka topic from its earliest offset. Needs the Kafka connector on the classpath.
-    ``fail_on_data_loss`` is off by default: offsets aged out by retention are skipped."""
-    return (
+    ``fail_on_data_loss`` is off by default: offsets aged out by retention are skipped.
+    ``max_offsets_per_trigger`` bounds each micro-batch, so a large backlog is consumed
+    in several batches of known size."""
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
         .option("failOnDataLoss", str(fail_on_data_loss).lower())
-        .load()
-        .select("key", "value", "topic", "partition", "offset", "timestamp")
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load().select("key", "value", "topic", "partition", "offset", "timestamp")
 
 
 def risk_events(messages: DataFrame) -> DataFrame:
@@ -102,15 +109,26 @@ def risk_events(messages: DataFrame) -> DataFrame:
 
 
 def start_risk_sink(
-    messages: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True, name: str | None = None
+    messages: DataFrame,
+    sink_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    name: str | None = None,
+    spread: int = 1,
 ) -> StreamingQuery:
     """Start the classify-and-append query. With ``available_now`` it consumes what is
     in the log when it starts and then stops on its own; otherwise it runs until stopped.
 
     Events are hashed by their hour partition before the sink, so each micro-batch
-    writes one file per hour present (not one per input partition and hour) and the
-    hours are written by many tasks in parallel."""
-    events = risk_events(messages).repartition(*PARTITIONS)
+    writes one file per hour present (not one per input partition and hour). The work
+    of one hour is bounded by the micro-batch size (``maxOffsetsPerTrigger`` or
+    ``maxFilesPerTrigger`` on the source); where single hours still dominate a batch,
+    ``spread`` salts the hash with the message offset so an hour is written by that many
+    tasks (and files). Adaptive skew handling does not apply to streaming batches."""
+    keys = [F.col(c) for c in PARTITIONS]
+    if spread > 1:
+        keys.append(F.pmod(F.xxhash64("msg_offset"), F.lit(spread)))
+    events = risk_events(messages).repartition(*keys)
     writer = (
         events.writeStream.format("parquet")
         .outputMode("append")

@@ -91,3 +91,12 @@ def test_catch_up_runs_drain_the_backlog_once(spark, tmp_path):
     staged.rename(folder / "stream_messages.parquet")
     rows = {r["run_no"]: (r["novas_linhas"], r["total_linhas"]) for r in stream_catch_up(spark, str(folder)).collect()}
     assert rows == {1: (6, 6), 2: (0, 6)}
+
+
+def test_salted_sink_keeps_every_message_once(spark, tmp_path):
+    folder = tmp_path / "log"
+    lake = Lake(str(tmp_path / "lake"))
+    spark.createDataFrame([event(i) for i in range(20)], LOG_SCHEMA).write.parquet(str(folder))
+    q = start_risk_sink(file_log_stream(spark, str(folder), "*.parquet"), lake.stream("s"), lake.checkpoint("s"), spread=3)
+    q.awaitTermination()
+    assert sorted(r["msg_offset"] for r in read_sink(spark, lake.stream("s")).collect()) == list(range(20))
