@@ -105,16 +105,26 @@ def distinct_count(df: DataFrame, column: str, approximate: bool = False, rsd: f
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column over present values: count, mean, sample deviation, min, interpolated
-    quartiles and max, to 2 decimals. Moments come from one aggregation; quartiles are
-    exact order statistics found by distributed refinement, never by gathering a
-    column's values in one task."""
+    quartiles and max, to 2 decimals. The moments of all columns come from one
+    aggregation; quartiles are exact order statistics found by distributed refinement,
+    never by gathering a column's values in one task."""
     spark = df.sparkSession
-    rows = []
-    for c in columns:
+    moments = []
+    for i, c in enumerate(columns):
         v = present(c)
-        m = df.agg(F.count(v), F.avg(v), F.stddev_samp(v), F.min(v), F.max(v)).first()
-        q = exact_order_statistics(df, c, QUARTILES).get((), {}) if m[0] else {}
-        rows.append((c, int(m[0]), m[1], m[2], m[3], q.get(0.25), q.get(0.5), q.get(0.75), m[4]))
+        moments += [
+            F.count(v).alias(f"_n{i}"),
+            F.avg(v).alias(f"_mean{i}"),
+            F.stddev_samp(v).alias(f"_std{i}"),
+            F.min(v).alias(f"_min{i}"),
+            F.max(v).alias(f"_max{i}"),
+        ]
+    m = df.agg(*moments).first()
+    rows = []
+    for i, c in enumerate(columns):
+        n, mean, std, lo, hi = m[5 * i : 5 * i + 5]
+        q = exact_order_statistics(df, c, QUARTILES).get((), {}) if n else {}
+        rows.append((c, int(n), mean, std, lo, q.get(0.25), q.get(0.5), q.get(0.75), hi))
     raw = spark.createDataFrame(
         rows,
         "coluna string, count bigint, mean double, std double, min double, p25 double, p50 double, p75 double, max double",
