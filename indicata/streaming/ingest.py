@@ -12,6 +12,7 @@ aggregation, and a late event simply lands in its own (older) hour partition.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -148,5 +149,12 @@ def sink_schema(spark: SparkSession) -> T.StructType:
 
 def read_sink(spark: SparkSession, sink_path: str) -> DataFrame:
     """Committed rows of the sink, read through its metadata log. The schema is given,
-    so a sink that has committed nothing yet reads as empty."""
-    return spark.read.schema(sink_schema(spark)).parquet(sink_path)
+    so a sink that has committed nothing yet (or was never created, for an empty log)
+    reads as empty."""
+    schema = sink_schema(spark)
+    try:
+        return spark.read.schema(schema).parquet(sink_path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)

@@ -100,3 +100,13 @@ def test_salted_sink_keeps_every_message_once(spark, tmp_path):
     q = start_risk_sink(file_log_stream(spark, str(folder), "*.parquet"), lake.stream("s"), lake.checkpoint("s"), spread=3)
     q.awaitTermination()
     assert sorted(r["msg_offset"] for r in read_sink(spark, lake.stream("s")).collect()) == list(range(20))
+
+
+def test_empty_log_gives_an_empty_sink(spark, tmp_path):
+    folder = tmp_path / "log"
+    spark.createDataFrame([], LOG_SCHEMA).write.parquet(str(folder))
+    lake = Lake(str(tmp_path / "lake"))
+    q = start_risk_sink(file_log_stream(spark, str(folder), "*.parquet"), lake.stream("s"), lake.checkpoint("s"))
+    q.awaitTermination()
+    assert read_sink(spark, lake.stream("s")).count() == 0
+    assert read_sink(spark, str(tmp_path / "never-written")).count() == 0
