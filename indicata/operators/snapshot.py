@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicata.functions.hashing import digest_sums, digest_text, row_digest
+from indicata.sources.lake import read_folder
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -53,11 +54,14 @@ def folder_fingerprint(
 ) -> DataFrame:
     """Fingerprints of every partition directory of several stored tables. ``tables``
     maps a label to a folder, ``by`` the label to its partition columns (as discovered
-    from the directory names)."""
-    parts = [
-        partition_fingerprint(spark.read.option("basePath", path).parquet(path), by[label], exclude, label)
-        for label, path in tables.items()
-    ]
+    from the directory names). A folder without data files has no partitions."""
+    parts = []
+    for label, path in tables.items():
+        stored = read_folder(spark, path)
+        if stored is not None:
+            parts.append(partition_fingerprint(stored, by[label], exclude, label))
+    if not parts:
+        return spark.createDataFrame([], "particao string, n_linhas bigint, hash_negocio string")
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -20,10 +20,11 @@ from indicata.operators.aggregates import table_counts
 from indicata.operators.quality import PASS, GateFailed, score_counts
 from indicata.operators.snapshot import folder_fingerprint, partition_counts, partition_fingerprint, snapshot_diff
 from indicata.plans.bronze import bronze_ingest, gates, raw_sources, violation_table
-from indicata.plans.gold import gold_publish, pass_schema
+from indicata.plans.gold import gold_publish, pass_schema, published_view_schemas
 from indicata.plans.silver import routing_summary, silver_refine
 from indicata.session import fresh_dir
-from indicata.sources.lake import Lake, catalog_register, partition_count, partitioned_scan
+from indicata.sources.lake import Lake, catalog_register, partition_count, partitioned_scan, read_folder
+from indicata.streaming.ingest import PARTITIONS, sink_schema
 from indicata.streaming.jobs import DATABASE, LOG_FILE, ingest_log
 
 JOB = "indicata-batch"
@@ -140,7 +141,9 @@ def gold_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows stored in each published gold view, read back from its folder."""
     lake, _, _ = gold_lake(spark, data_dir, "gold-counts")
-    return table_counts({v: spark.read.parquet(lake.gold(v)) for v in L.GOLD_VIEWS}, "visao")
+    empty = spark.createDataFrame([], "ano int")
+    stored = {v: read_folder(spark, lake.gold(v)) for v in L.GOLD_VIEWS}
+    return table_counts({v: df if df is not None else empty for v, df in stored.items()}, "visao")
 
 
 def batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,12 +216,13 @@ def gold_rerun_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_register_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish gold and ingest the stream, register the four views and the stream
     output as external SQL tables, and report partitions and rows the catalog sees."""
-    lake, _, _ = gold_lake(spark, data_dir, "catalog")
+    lake, run, _ = gold_lake(spark, data_dir, "catalog")
     ingest_log(spark, data_dir, lake, LOG_FILE)
-    folders = {v: lake.gold(v) for v in L.GOLD_VIEWS}
-    folders[L.STREAM_TABLE] = lake.stream(L.STREAM_TABLE)
+    views = published_view_schemas(spark, lake, run)
+    folders = {v: (lake.gold(v), views[v], ["ano"]) for v in L.GOLD_VIEWS}
+    folders[L.STREAM_TABLE] = (lake.stream(L.STREAM_TABLE), sink_schema(spark), list(PARTITIONS))
     rows = []
-    for name, path in folders.items():
-        qualified = catalog_register(spark, DATABASE, name, path)
+    for name, (path, schema, by) in folders.items():
+        qualified = catalog_register(spark, DATABASE, name, path, schema, by)
         rows.append((name, partition_count(spark, qualified), spark.sql(f"SELECT count(*) FROM {qualified}").first()[0]))
     return spark.createDataFrame(rows, "tabela string, partitions bigint, linhas bigint")

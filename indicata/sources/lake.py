@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,17 +97,43 @@ def partitioned_scan(
     return df
 
 
-def catalog_register(spark: SparkSession, database: str, name: str, path: str) -> str:
+def read_folder(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """A stored table's folder with partition discovery, or None when the folder holds
+    no data files yet (never written, or written from an empty batch)."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        return reader.option("basePath", path).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def catalog_register(
+    spark: SparkSession,
+    database: str,
+    name: str,
+    path: str,
+    schema: T.StructType | None = None,
+    partition_by: Sequence[str] = (),
+) -> str:
     """Expose a partitioned Parquet folder as an external SQL table and discover its
     partitions. Safe to repeat: an existing table over the same folder is kept, one
     over another folder is re-pointed, and every call re-lists the partitions so ones
-    written since the last call become visible. Dropping the table keeps the files."""
+    written since the last call become visible. Dropping the table keeps the files.
+    With ``schema`` (and its ``partition_by`` columns) the table is declared rather
+    than inferred, so a folder that holds no data yet registers as an empty table."""
     qualified = f"{database}.{name}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     if spark.catalog.tableExists(qualified) and _location(spark, qualified) != _normalise(path):
         spark.sql(f"DROP TABLE `{database}`.`{name}`")
     if not spark.catalog.tableExists(qualified):
-        spark.catalog.createTable(qualified, path=path, source="parquet")
+        if schema is None:
+            spark.catalog.createTable(qualified, path=path, source="parquet")
+        else:
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+            spark.sql(f"CREATE TABLE `{database}`.`{name}` ({cols}) USING parquet{parts} LOCATION '{path}'")
     if any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{name}")):
         spark.catalog.recoverPartitions(qualified)
     spark.catalog.refreshTable(qualified)
