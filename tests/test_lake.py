@@ -5,7 +5,15 @@ from indicata.context import RunContext
 from indicata.operators.snapshot import folder_fingerprint, partition_fingerprint, snapshot_diff
 from indicata.plans.bronze import bronze_ingest
 from indicata.plans.silver import silver_refine
-from indicata.sources.lake import Lake, catalog_register, overwrite_partition, partition_count, partition_overwrite, partitioned_scan
+from indicata.sources.lake import (
+    Lake,
+    catalog_register,
+    overwrite_partition,
+    partition_count,
+    partition_overwrite,
+    partitioned_scan,
+    read_folder,
+)
 
 MUNI_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in L.MUNICIPAL_RESULTS.fields)
 
@@ -90,3 +98,12 @@ def test_catalog_tables_are_external_and_see_new_partitions(spark, tmp_path):
     assert spark.sql(f"SELECT count(*) FROM {name}").first()[0] == 2
     spark.sql(f"DROP TABLE {name}")
     assert spark.read.parquet(path).count() == 2
+
+
+def test_folders_without_data_have_no_partitions(spark, tmp_path):
+    empty = str(tmp_path / "empty")
+    partition_overwrite(spark.createDataFrame([], "ano int, v int"), empty)
+    assert read_folder(spark, empty) is None and read_folder(spark, str(tmp_path / "missing")) is None
+    assert folder_fingerprint(spark, {"t": empty}, {"t": ["ano"]}).count() == 0
+    name = catalog_register(spark, "test_catalog", "empty_view", empty, spark.createDataFrame([], "v int, ano int").schema, ["ano"])
+    assert partition_count(spark, name) == 0 and spark.table(name).count() == 0
