@@ -12,3 +12,7 @@ def test_run_writes_the_result(spark, sf001, tmp_path):
     target = str(tmp_path / "league")
     assert main(["run", "region_league", sf001, "--output", target]) == 0
     assert spark.read.parquet(target).count() == JOBS["region_league"](spark, sf001).count()
+
+
+def test_every_job_says_what_it_does():
+    assert all((fn.__doc__ or "").strip() for fn in JOBS.values())
