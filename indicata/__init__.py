@@ -13,6 +13,9 @@ The package is organised by role:
 - ``streaming``: decoding, classifying and storing the measurement message log with
   Structured Streaming, and publishing tables as messages.
 
+``indicata.jobs.JOBS`` names every job; each takes ``(spark, data_dir)`` and returns a
+DataFrame, and ``python -m indicata run NAME DATA_DIR`` runs one from the command line.
+
 Every job is expressed with the DataFrame API so Catalyst plans it; no operator pulls
 row data to the driver.
 """
