@@ -22,34 +22,38 @@ from indicata.llm.shingles import mixed, shingle_sets
 from indicata.llm.storage import stored
 
 CLASSES = 64
+# Most members of a group in the token-group matrix.
+GROUP = 512
 COUNTED = np.uint64(int(0.3 * 2**64))
 MANY = np.uint16(65535)
 
 
-def common_shingles(docs: DataFrame, words: int, text_bytes: int) -> np.ndarray:
-    """Sorted hashes of the shingles that very many texts hold, among the lowest 30 % of hashes.
+def common_shingles(docs: DataFrame, words: int, text_bytes: int) -> tuple[np.ndarray, int]:
+    """Leading bits of the hashes of shingles that very many texts hold, and the shift that
+    takes a hash to these bits. Only the lowest 30 % of hashes are counted.
 
-    A shingle is common from one in about a million of all counted ones. That bounds the
-    answer to a few million hashes for any corpus. Counts are exact over all texts: each task
-    sends its distinct hashes, cut into ranges that are counted independently.
+    A shingle is common if at least eight texts hold it and it makes up one in about four
+    million of the counted ones. That bounds the answer to some ten million values for any
+    corpus. Counts are exact over all texts, but for hashes with equal leading bits: each task
+    sends its distinct values, cut into ranges that are counted independently.
     """
-    ranges = max(8, text_bytes >> 26)
-    least = max(64, text_bytes // 20 >> 20)
-    edges = np.linspace(0, float(COUNTED), ranges + 1)[1:-1].astype(np.uint64)
+    range_bits = max(3, (text_bytes >> 26).bit_length())
+    shift = 32 - range_bits
+    least = max(8, text_bytes // 20 >> 22)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
 
         def flush() -> pa.RecordBatch:
-            tokens, counts = np.unique(np.concatenate(waiting), return_counts=True)
-            cuts = np.searchsorted(tokens, edges)
-            parts = list(zip(np.split(tokens, cuts), np.split(counts, cuts), strict=True))
+            tokens, counts = np.unique(np.concatenate(waiting) >> np.uint64(shift), return_counts=True)
+            parts, firsts = np.unique(tokens >> np.uint64(32), return_index=True)
+            cut = list(zip(np.split(tokens.astype(np.uint32), firsts[1:]), np.split(counts, firsts[1:]), strict=True))
             return pa.RecordBatch.from_pydict(
                 {
-                    "part": pa.array(range(ranges), pa.int32()),
-                    "single": pa.array([t[c == 1].tobytes() for t, c in parts], pa.binary()),
-                    "repeated": pa.array([t[c > 1].tobytes() for t, c in parts], pa.binary()),
-                    "counts": pa.array([c[c > 1].astype(np.int64).tobytes() for t, c in parts], pa.binary()),
+                    "part": pa.array(parts.astype(np.int64)),
+                    "single": pa.array([t[c == 1].tobytes() for t, c in cut], pa.binary()),
+                    "repeated": pa.array([t[c > 1].tobytes() for t, c in cut], pa.binary()),
+                    "counts": pa.array([c[c > 1].astype(np.int64).tobytes() for t, c in cut], pa.binary()),
                 }
             )
 
@@ -65,26 +69,26 @@ def common_shingles(docs: DataFrame, words: int, text_bytes: int) -> np.ndarray:
 
     def common(parts: pa.Table) -> pa.Table:
         joined = lambda name, kind: np.frombuffer(b"".join(parts.column(name).to_pylist()), kind)
-        single, repeated = joined("single", np.uint64), joined("repeated", np.uint64)
+        single, repeated = joined("single", np.uint32), joined("repeated", np.uint32)
         tokens = np.concatenate([single, repeated])
         counts = np.concatenate([np.ones(len(single), np.int64), joined("counts", np.int64)])
         order = np.argsort(tokens)
         tokens, counts = tokens[order], counts[order]
-        firsts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1])) if len(tokens) else np.empty(0, int)
-        total = np.add.reduceat(counts, firsts) if len(firsts) else counts
-        return pa.table({"token": tokens[firsts][total >= least].view(np.int64)})
+        firsts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
+        often = tokens[firsts][np.add.reduceat(counts, firsts) >= least].astype(np.int64)
+        return pa.table({"token": often | parts.column("part")[0].as_py() << 32})
 
     found = (
         docs.select("text")
-        .mapInArrow(count, "part int, single binary, repeated binary, counts binary")
+        .mapInArrow(count, "part long, single binary, repeated binary, counts binary")
         .groupBy("part")
         .applyInArrow(common, "token long")
         .toPandas()["token"]
     )
-    return np.sort(found.to_numpy(np.int64).view(np.uint64))
+    return np.sort(found.to_numpy(np.int64).view(np.uint64)), shift
 
 
-def _profiles(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
+def _profiles(docs: DataFrame, words: int, percent: int, common: np.ndarray, shift: int) -> DataFrame:
     """Per document: size and fingerprint of its shingle set, the rarest shingles of which a
     similar document must share one, and its shingles counted by class."""
     known = docs.sparkSession.sparkContext.broadcast(common)
@@ -100,8 +104,8 @@ def _profiles(docs: DataFrame, words: int, percent: int, common: np.ndarray) ->
                 low.append(int(tokens.sum(dtype=np.uint64).view(np.int64)))
                 least = n - -(-percent * n // 100) + 1 if n else 0
                 if len(common) and n:
-                    at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
-                    often = common[at] == tokens
+                    leading = tokens >> np.uint64(shift)
+                    often = common[np.minimum(np.searchsorted(common, leading), len(common) - 1)] == leading
                     tokens = np.concatenate([tokens[~often], tokens[often]])
                 rare.append(tokens[:least].view(np.int64))
                 counts = np.bincount((tokens & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES)
@@ -109,7 +113,7 @@ def _profiles(docs: DataFrame, words: int, percent: int, common: np.ndarray) ->
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
-                    pa.array(sizes, pa.int64()),
+                    pa.array(sizes, pa.int32()),
                     pa.array(high, pa.int64()),
                     pa.array(low, pa.int64()),
                     pa.array(rare, pa.list_(pa.int64())),
@@ -119,24 +123,62 @@ def _profiles(docs: DataFrame, words: int, percent: int, common: np.ndarray) ->
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        profile, "doc_id long, n long, high long, low long, rare array<long>, classes binary"
+        profile, "doc_id long, n int, high long, low long, rare array<long>, classes binary"
     )
 
 
+def _folded(a: bytes, b: bytes) -> int:
+    """An upper bound of the common tokens of two sets, from their counts by token class. Sets
+    of different size have different numbers of classes; the finer counts are added up."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    if (x == 255).any() or (y == 255).any():
+        return 1 << 40
+    return int(np.minimum(x, y.reshape(-1, len(x)).sum(axis=0)).sum())
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
+    """The pairs (a, b) whose whole shingle sets are similar enough.
+
+    Sets are compared by counts per token class first, about one byte a shingle, so that few
+    pairs beside the similar ones need the sets themselves.
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s.view(np.int64) for s in shingle_sets(batch.column(1), words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["node", "tokens"])
+            found = list(shingle_sets(batch.column(1), words))
+            counts = []
+            for tokens in found:
+                classes = 1 << len(tokens).bit_length() - 1
+                own = np.bincount((tokens & np.uint64(classes - 1)).astype(np.int64), minlength=classes)
+                counts.append(np.minimum(own, 255).astype(np.uint8).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(t) for t in found], pa.int32()), pa.array([t.view(np.int64) for t in found], pa.list_(pa.int64())), pa.array(counts, pa.binary())],
+                names=["node", "n", "tokens", "counts"],
+            )
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, n, m, x, y = (c.to_pylist() for c in batch.columns)
+            near = [(100 + percent) * _folded(x[i], y[i]) >= percent * (n[i] + m[i]) for i in range(len(a))]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    tokens = stored(texts.join(wanted.hint("shuffle_hash"), "node", "left_semi").mapInArrow(sets, "node long, tokens array<long>"), "shingles")
+    known = stored(
+        texts.join(wanted.hint("shuffle_hash"), "node", "left_semi").mapInArrow(sets, "node long, n int, tokens array<long>, counts binary"), "shingles"
+    )
+    ends = [known.select(*(F.col(c).alias(f"{c}_{end}" if c != "node" else end) for c in known.columns)) for end in ("a", "b")]
+    likely = (
+        pairs.join(ends[0], "a")
+        .join(ends[1], "b")
+        .where("100 * least(n_a, n_b) >= " + f"{percent} * greatest(n_a, n_b)")
+        .select("a", "b", "n_a", "n_b", "counts_a", "counts_b")
+        .mapInArrow(possible, "a long, b long")
+    )
     both = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return (
-        pairs.join(tokens.select(F.col("node").alias("a"), F.col("tokens").alias("tokens_a")), "a")
-        .join(tokens.select(F.col("node").alias("b"), F.col("tokens").alias("tokens_b")), "b")
+        stored(likely, "likely")
+        .join(ends[0].select("a", "tokens_a"), "a")
+        .join(ends[1].select("b", "tokens_b"), "b")
         .where(100 * both >= percent * (F.size("tokens_a") + F.size("tokens_b") - both))
         .select("a", "b")
     )
@@ -167,24 +209,34 @@ def _open_groups(percent: int):
     hold a similar pair; returns the candidate pairs of documents in different groups."""
 
     def search(token: np.ndarray, group: np.ndarray, node: np.ndarray, n: np.ndarray, classes: np.ndarray) -> Iterator[np.ndarray]:
-        firsts = np.flatnonzero(np.append(True, (token[1:] != token[:-1]) | (group[1:] != group[:-1])))
-        ends = np.append(firsts[1:], len(token))
+        new = np.append(True, (token[1:] != token[:-1]) | (group[1:] != group[:-1]))
+        place = np.arange(len(token)) - np.maximum.accumulate(np.where(new, np.arange(len(token)), 0))
+        firsts = np.flatnonzero(place % GROUP == 0)
+        sizes = np.diff(np.append(firsts, len(token)))
         union = np.maximum.reduceat(classes, firsts)
         smallest, largest = np.minimum.reduceat(n, firsts), np.maximum.reduceat(n, firsts)
         for g, h in _pairs_within(np.searchsorted(token[firsts], token[firsts], "right")):
             fit = (100 * largest[g] >= percent * smallest[h]) & (100 * largest[h] >= percent * smallest[g])
+            fit &= group[firsts[g]] != group[firsts[h]]
             g, h = g[fit], h[fit]
-            least = percent * (smallest[g] + smallest[h])
-            for part in range(0, len(g), 200_000):
-                at = slice(part, part + 200_000)
-                opened = (100 + percent) * _overlap(union[g[at]], union[h[at]]) >= least[at]
-                for x, y in zip(g[at][opened], h[at][opened], strict=True):
-                    size = max(1, 200_000 // (ends[y] - firsts[y]))
-                    for row in range(firsts[x], ends[x], size):
-                        i, j = (v.ravel() for v in np.meshgrid(np.arange(row, min(row + size, ends[x])), np.arange(firsts[y], ends[y])))
-                        near = (100 + percent) * _overlap(classes[i], classes[j]) >= percent * (n[i] + n[j])
-                        near &= 100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])
-                        yield np.stack([node[i[near]], node[j[near]]])
+            for at in range(0, len(g), 200_000):
+                x, y = g[at : at + 200_000], h[at : at + 200_000]
+                opened = (100 + percent) * _overlap(union[x], union[y]) >= percent * (smallest[x] + smallest[y])
+                x, y = x[opened], y[opened]
+                members = np.cumsum(sizes[x] * sizes[y])
+                for part in np.split(np.arange(len(x)), np.flatnonzero(np.diff(members // 500_000)) + 1):
+                    yield from members_of(x[part], y[part], firsts, sizes, node, n, classes)
+
+    def members_of(x, y, firsts, sizes, node, n, classes) -> Iterator[np.ndarray]:
+        per = sizes[x] * sizes[y]
+        pair = np.repeat(np.arange(len(x)), per)
+        k = np.arange(per.sum()) - np.repeat(np.cumsum(per) - per, per)
+        i, j = firsts[x[pair]] + k // sizes[y[pair]], firsts[y[pair]] + k % sizes[y[pair]]
+        near = 100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])
+        i, j = i[near], j[near]
+        near = (100 + percent) * _overlap(classes[i], classes[j]) >= percent * (n[i] + n[j])
+        if near.any():
+            yield np.unique(np.sort(np.stack([node[i[near]], node[j[near]]]), axis=0), axis=1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[pa.RecordBatch] = []
@@ -204,7 +256,7 @@ def _open_groups(percent: int):
         table = pa.Table.from_batches(parts).combine_chunks() if parts else None
         if not table:
             return
-        token, group, node, n = (table.column(i).to_numpy() for i in range(4))
+        token, group, node, n = (table.column(i).to_numpy().astype(np.int64) for i in range(4))
         classes = np.frombuffer(b"".join(table.column(4).to_pylist()), np.uint16).reshape(-1, CLASSES)
         seen = [p for p in search(token, group, node, n, classes) if p.size]
         if seen:
@@ -225,7 +277,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    profiles = stored(_profiles(rows, words, percent, common_shingles(rows, words, size)), "profiles")
+    profiles = stored(_profiles(rows, words, percent, *common_shingles(rows, words, size)), "profiles")
     sets = profiles.where("n > 0 AND doc_id IS NOT NULL").groupBy("high", "low").agg(F.min("doc_id").alias("node"))
     sets = stored(sets, "sets")
     first_rows = profiles.join(sets.withColumnRenamed("node", "doc_id"), ["high", "low", "doc_id"])
@@ -267,5 +319,5 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     same_id = repeated.select(F.explode("nodes").alias("a"), F.col("nodes")[0].alias("b"))
     components = connected_components(links.union(more).union(same_id))
     return member.join(components, "node", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "node", "doc_id").alias("component_id")
+        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "node", "doc_id").alias("component_id")
     )
