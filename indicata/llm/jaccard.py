@@ -136,12 +136,9 @@ def _folded(a: bytes, b: bytes) -> int:
     return int(np.minimum(x, y.reshape(-1, len(x)).sum(axis=0)).sum())
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough.
-
-    Sets are compared by counts per token class first, about one byte a shingle, so that few
-    pairs beside the similar ones need the sets themselves.
-    """
+def _likely(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs (a, b) that may be similar by their sets' counts per token class, about one
+    byte a shingle, and the shingle sets of all their documents."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,11 +171,15 @@ def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
         .select("a", "b", "n_a", "n_b", "counts_a", "counts_b")
         .mapInArrow(possible, "a long, b long")
     )
+    return stored(likely, "likely"), known.select("node", "tokens")
+
+
+def _similar(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole shingle sets are similar enough."""
     both = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return (
-        stored(likely, "likely")
-        .join(ends[0].select("a", "tokens_a"), "a")
-        .join(ends[1].select("b", "tokens_b"), "b")
+        pairs.join(known.toDF("a", "tokens_a"), "a")
+        .join(known.toDF("b", "tokens_b"), "b")
         .where(100 * both >= percent * (F.size("tokens_a") + F.size("tokens_b") - both))
         .select("a", "b")
     )
@@ -206,12 +207,15 @@ def _overlap(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _open_groups(percent: int):
     """Per shingle, compare groups of known copies by their unions and open those that may
-    hold a similar pair; returns the candidate pairs of documents in different groups."""
+    hold a similar pair; returns the candidate pairs of documents in different groups.
+
+    A pair counts where its first common shingle is looked at. So it is passed over if the
+    shingle comes too late in either document for that, or follows another common one."""
 
-    def search(token: np.ndarray, group: np.ndarray, node: np.ndarray, n: np.ndarray, classes: np.ndarray) -> Iterator[np.ndarray]:
+    def search(token: np.ndarray, group: np.ndarray, node: np.ndarray, n: np.ndarray, classes: np.ndarray, place: np.ndarray, before: np.ndarray) -> Iterator[np.ndarray]:
         new = np.append(True, (token[1:] != token[:-1]) | (group[1:] != group[:-1]))
-        place = np.arange(len(token)) - np.maximum.accumulate(np.where(new, np.arange(len(token)), 0))
-        firsts = np.flatnonzero(place % GROUP == 0)
+        member = np.arange(len(token)) - np.maximum.accumulate(np.where(new, np.arange(len(token)), 0))
+        firsts = np.flatnonzero(member % GROUP == 0)
         sizes = np.diff(np.append(firsts, len(token)))
         union = np.maximum.reduceat(classes, firsts)
         smallest, largest = np.minimum.reduceat(n, firsts), np.maximum.reduceat(n, firsts)
@@ -225,14 +229,19 @@ def _open_groups(percent: int):
                 x, y = x[opened], y[opened]
                 members = np.cumsum(sizes[x] * sizes[y])
                 for part in np.split(np.arange(len(x)), np.flatnonzero(np.diff(members // 500_000)) + 1):
-                    yield from members_of(x[part], y[part], firsts, sizes, node, n, classes)
+                    yield from members_of(x[part], y[part], firsts, sizes, node, n, classes, place, before)
 
-    def members_of(x, y, firsts, sizes, node, n, classes) -> Iterator[np.ndarray]:
+    def members_of(x, y, firsts, sizes, node, n, classes, place, before) -> Iterator[np.ndarray]:
         per = sizes[x] * sizes[y]
         pair = np.repeat(np.arange(len(x)), per)
         k = np.arange(per.sum()) - np.repeat(np.cumsum(per) - per, per)
         i, j = firsts[x[pair]] + k // sizes[y[pair]], firsts[y[pair]] + k % sizes[y[pair]]
         near = 100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])
+        least = -(-percent * (n[i] + n[j]) // (100 + percent))
+        near &= (place[i] <= n[i] - least) & (place[j] <= n[j] - least)
+        for s in before:
+            for t in before:
+                near &= (s[i] != t[j]) | (s[i] == 0)
         i, j = i[near], j[near]
         near = (100 + percent) * _overlap(classes[i], classes[j]) >= percent * (n[i] + n[j])
         if near.any():
@@ -258,7 +267,8 @@ def _open_groups(percent: int):
             return
         token, group, node, n = (table.column(i).to_numpy().astype(np.int64) for i in range(4))
         classes = np.frombuffer(b"".join(table.column(4).to_pylist()), np.uint16).reshape(-1, CLASSES)
-        seen = [p for p in search(token, group, node, n, classes) if p.size]
+        place, *before = (table.column(i).to_numpy().astype(np.int64) for i in (5, 6, 7))
+        seen = [p for p in search(token, group, node, n, classes, place, np.stack(before)) if p.size]
         if seen:
             pairs = np.unique(np.sort(np.concatenate(seen, axis=1), axis=0), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
@@ -294,7 +304,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         rows.withColumnRenamed("doc_id", "node").join(shared.select("node").distinct().hint("shuffle_hash"), "node", "left_semi"), "texts"
     )
     leaders = shared.where("place < 4 AND node > first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-    links = stored(_similar(leaders, texts, words, percent), "similar")
+    links = stored(_similar(*_likely(leaders, texts, words, percent), percent), "similar")
     groups = connected_components(links)
 
     apart = (
@@ -303,21 +313,28 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         .withColumn("first", F.min("component").over(by_token))
         .withColumn("last", F.max("component").over(by_token))
         .where("first < last")
-        .select("token", "component", "node", "n")
+        .select("token", "component", "node", "n", "place")
     )
     pairs = (
-        apart.join(first_rows.select(F.col("doc_id").alias("node"), "classes"), "node")
-        .select("token", "component", "node", "n", "classes")
+        apart.join(first_rows.select(F.col("doc_id").alias("node"), "classes", "rare"), "node")
+        .select("token", "component", "node", "n", "classes", "place", *(F.coalesce(F.get("rare", F.col("place") - k), F.lit(0)).alias(f"before_{k}") for k in (1, 2)))
         .repartition("token")
         .sortWithinPartitions("token", "component")
         .mapInArrow(_open_groups(percent), "a long, b long")
         .distinct()
     )
-    more = _similar(stored(pairs, "pairs"), texts, words, percent)
+    likely, known = _likely(stored(pairs, "pairs"), texts, words, percent)
+    # One pair per document first: what it joins needs no further comparison.
+    more = stored(_similar(likely.groupBy("a").agg(F.min("b").alias("b")), known, percent), "similar")
+    links = links.union(more)
+    groups = connected_components(links)
+    ends = [groups.toDF(end, f"component_{end}") for end in ("a", "b")]
+    open_pairs = likely.join(ends[0], "a", "left").join(ends[1], "b", "left").where("component_a IS NULL OR component_b IS NULL OR component_a != component_b")
+    links = links.union(_similar(open_pairs.select("a", "b"), known, percent))
     member = profiles.join(sets, ["high", "low"], "left")
     repeated = member.groupBy("doc_id").agg(F.collect_set("node").alias("nodes")).where("size(nodes) > 1")
     same_id = repeated.select(F.explode("nodes").alias("a"), F.col("nodes")[0].alias("b"))
-    components = connected_components(links.union(more).union(same_id))
+    components = connected_components(links.union(same_id))
     return member.join(components, "node", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "node", "doc_id").alias("component_id")
     )

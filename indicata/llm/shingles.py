@@ -58,14 +58,14 @@ def _shingle_hashes(data: np.ndarray, starts: np.ndarray, words: int) -> tuple[n
     bounds = np.searchsorted(first, np.append(starts, len(data)))
     n_words = np.diff(bounds)
     per = np.where(n_words >= words, n_words - words + 1, np.minimum(n_words, 1))
-    odd = [_U((2 * k + 1) * 0xD1342543DE82EF95 % (1 << 64)) for k in range(words)]
+    odd = mixed(np.arange(1, words + 1, dtype=_U)) | _U(1)
     joined = np.zeros(len(word), _U)
     for k in range(words):
         joined[: len(word) - k] += word[k:] * odd[k]
     short = np.flatnonzero((n_words > 0) & (n_words < words))
     for i in short:
         own = word[bounds[i] : bounds[i + 1]]
-        joined[bounds[i]] = (own * np.array(odd[: len(own)], _U)).sum(dtype=_U) + _U(len(own))
+        joined[bounds[i]] = (own * odd[: len(own)]).sum(dtype=_U) + _U(len(own))
     keep = np.ones(len(word), bool)
     tails = np.flatnonzero(n_words >= words)
     for k in range(1, words):
