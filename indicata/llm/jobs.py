@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicata.llm import jaccard, language, mixing, packing, repeats
+from indicata.llm import hamming, jaccard, language, licenses, mixing, packing, repeats, rule_ledger, url_rules
 from indicata.sources.tables import read_table
 
 
@@ -49,3 +49,53 @@ def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     mixed = mixing.mix_sources(docs, max_repeats=2.0)
     return mixed.select("doc_id", "source", mixing.word_count(F.col("text")).cast("long").alias("n_words"), "pass", "block")
+
+
+SITE_RULES = (
+    url_rules.site_rule("net/", "block"),
+    url_rules.site_rule("example.net/en/", "allow"),
+    url_rules.site_rule("example.com/de/", "block"),
+    url_rules.site_rule("org/fr/", "allow"),
+)
+
+
+def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by rules on sites and paths."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = url_rules.judge_urls(pages, SITE_RULES + url_rules.FORM_PAGES)
+    site = F.col("rule").isin([r.name for r in SITE_RULES])
+    return judged.select("page_id", "host", "path", F.when(site, F.col("rule")).alias("rule"), "verdict", F.col("rule").alias("fitting_rule"))
+
+
+def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality measurements of every document and whether the current policy keeps it."""
+    ledger = rule_ledger.rule_ledger(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return ledger.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (~rule_ledger.passes("base")).alias("base_failed"),
+        rule_ledger.passes("v1").alias("kept"),
+        "failed",
+    )
+
+
+def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices in every document."""
+    found = licenses.scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    base = F.filter("found", lambda f: f["base"])
+    labels = lambda own: F.array_join(F.array_sort(F.array_distinct(F.transform(own, lambda f: f["label"]))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(F.transform(base, lambda f: f["start"])).alias("first_word"),
+        F.array_max(F.transform(base, lambda f: f["start"])).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda f: f["score"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all others."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return hamming.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
