@@ -3,7 +3,7 @@
 A window is a run of ``length`` bytes. Each window is filed under its anchor, the 16 bytes
 in it whose hash is smallest, so equal windows meet under one anchor. Neighbouring windows
 mostly share an anchor and travel as one string. Strings whose anchor occurs once hold no
-repeated window. The others are sorted by anchor into shards of about a megabyte; a suffix
+repeated window. The others are sorted by anchor into shards of little more than a megabyte; a suffix
 array per shard finds the repeated windows. An anchor that lies in several shards is merged
 by binary search of each shard's windows in those of the others.
 """
@@ -23,7 +23,7 @@ from indicata.llm.storage import stored
 from indicata.llm.suffixes import repeated_windows, window_prints, words_at
 
 ANCHOR = 16
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1_300_000
 _U = np.uint64
 _POSITION = _U((1 << 26) - 1)
 
@@ -139,7 +139,7 @@ def _search_shards(length: int, shard_bytes: int):
         wanted = np.flatnonzero(~lone | (np.array(copies) == 1) | shared)
         chosen = [strings[i] for i in wanted]
         if chosen:
-            owner, start, kind, repeated = repeated_windows(chosen, length)
+            owner, start, repeated = repeated_windows(chosen, length)
             hit = np.flatnonzero(repeated & (np.array(copies)[wanted[owner]] == 1))
             hit = hit[np.argsort(owner[hit], kind="stable")]
             for part in np.split(hit, np.flatnonzero(np.diff(owner[hit])) + 1):
@@ -191,7 +191,7 @@ def _spans(length: int):
         for batch in batches:
             spans = []
             for own in batch.column(2).to_pylist():
-                at = np.unique(np.concatenate([np.frombuffer(r["starts"], np.int32).astype(np.int64) + r["start"] for r in own]))
+                at = np.unique(np.concatenate([np.frombuffer(s, np.int32).astype(np.int64) + r["start"] for r in own for s in r["starts"]]))
                 new = np.flatnonzero(np.append(True, np.diff(at) > length))
                 last = np.append(new[1:], len(at)) - 1
                 spans.append([{"start": int(a), "end": int(b) + length} for a, b in zip(at[new], at[last], strict=True)])
@@ -238,7 +238,13 @@ def repeated_spans(docs: DataFrame, length: int = 400, shard_bytes: int = SHARD_
         "found",
     )
     merged = found.where("windows IS NOT NULL").groupBy("anchor", "slice").applyInArrow(_merge_shards, "anchor long, name binary, starts binary")
-    hits = found.where("starts IS NOT NULL").select("anchor", "name", "starts").union(merged)
+    hits = (
+        found.where("starts IS NOT NULL")
+        .select("anchor", "name", "starts")
+        .union(merged)
+        .groupBy("anchor", "name")
+        .agg(F.collect_set("starts").alias("starts"))
+    )
     return (
         strings.select("doc_id", "print", "start", "anchor", "name")
         .distinct()

@@ -19,7 +19,7 @@ def words_at(data: np.ndarray) -> np.ndarray:
 
 def _ranked(keys: np.ndarray) -> np.ndarray:
     """For sorted keys the place of the first equal key."""
-    places = np.arange(len(keys))
+    places = np.arange(len(keys), dtype=np.int32)
     return np.maximum.accumulate(np.where(np.append(True, keys[1:] != keys[:-1]), places, 0))
 
 
@@ -36,21 +36,21 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     low = (1 << 21) - 1
     first = words_at(data).byteswap() >> _U(24)
     keys = np.sort(first << bits | np.arange(n, dtype=_U))
-    order = (keys & _U(low)).astype(np.int64)
+    order = (keys & _U(low)).astype(np.int32)
     group = _ranked(keys >> bits)
-    rank = np.zeros(n + 1, np.int64)
+    rank = np.zeros(n + 1, np.int32)
     rank[order] = group + 1
-    h = 5
+    h, open_at = 5, np.arange(n, dtype=np.int32)
     while h < depth:
-        equal = np.zeros(n + 1, bool)
-        equal[1:n] = group[1:] == group[:-1]
-        open_at = np.flatnonzero(equal[:-1] | equal[1:])
+        own = group[open_at]
+        equal = np.append(False, own[1:] == own[:-1])
+        open_at = open_at[equal | np.append(equal[1:], False)]
         if not len(open_at):
             break
         suffix, own = order[open_at], group[open_at]
         later = rank[np.minimum(suffix + h, n)]
         keys = np.sort(own.astype(_U) << _U(42) | later.astype(_U) << bits | suffix.astype(_U))
-        suffix = (keys & _U(low)).astype(np.int64)
+        suffix = (keys & _U(low)).astype(np.int32)
         order[open_at] = suffix
         pair = keys >> bits
         group[open_at] = np.maximum.accumulate(np.where(np.append(True, pair[1:] != pair[:-1]), open_at, 0))
@@ -59,25 +59,28 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, starts: np.ndarray, most: int) -> np.ndarray:
+def common_prefixes(data: np.ndarray, order: np.ndarray, starts: np.ndarray, counts: np.ndarray, most: int) -> np.ndarray:
     """Per place in ``order`` the common prefix with the suffix before it, up to ``most``.
 
-    Kasai's walk: from one suffix to the next of the text, the common prefix shrinks by one
-    byte at most. The strings that begin at ``starts`` are walked side by side.
+    ``order`` has the first ``counts`` suffixes of each string that begins at ``starts``. Kasai's
+    walk: from one suffix to the next of the text, the common prefix shrinks by one byte at
+    most, if the next of the suffix it was shared with still comes before. All strings are
+    walked side by side.
     """
     n = len(data)
     words = np.concatenate([words_at(data), np.zeros(most + 8, _U)])
-    before = np.full(n, -1)
+    before = np.full(n + 1, -1, np.int32)
     before[order[1:]] = order[:-1]
-    lengths = np.diff(np.append(starts, n))
-    walk = np.argsort(-lengths, kind="stable")
-    at, lengths = starts[walk], lengths[walk]
-    common, so_far = np.zeros(n, np.int64), np.zeros(len(at), np.int64)
-    for step in range(int(lengths[0]) if len(lengths) else 0):
-        live = int(np.searchsorted(-lengths, -step, "left"))
+    place = np.full(n + 1, n, np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
+    walk = np.argsort(-counts, kind="stable")
+    at, counts = starts[walk], counts[walk]
+    common, so_far = np.zeros(n, np.int32), np.zeros(len(at), np.int32)
+    for step in range(int(counts[0]) if len(counts) else 0):
+        live = int(np.searchsorted(-counts, -step, "left"))
         i = at[:live] + step
         other = before[i]
-        h = np.where(other < 0, 0, np.maximum(so_far[:live] - 1, 0))
+        h = np.maximum(so_far[:live] - 1, 0)
         going = np.flatnonzero((other >= 0) & (h < most))
         while len(going):
             differ = words[i[going] + h[going]] ^ words[other[going] + h[going]]
@@ -86,28 +89,30 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, starts: np.ndarray, mos
             h[going] += np.where(same, 8, (np.frexp(lowest.astype(np.float64))[1] - 1) >> 3)
             going = going[same]
             going = going[h[going] < most]
-        so_far[:live] = h
+        h[other < 0] = 0
         common[i] = h
+        so_far[:live] = np.where(place[other + 1] < place[i + 1], h, 0)
     return np.minimum(common, most)[order]
 
 
-def repeated_windows(strings: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def repeated_windows(strings: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows of ``length`` bytes that occur more than once in ``strings``.
 
     Returns, for each place at which a window fits: the number of its string, its start there,
-    the number of its class of equal windows, and whether the class has another member.
+    and whether an equal window starts elsewhere.
     """
     data = np.frombuffer(b"".join(strings), np.uint8)
     sizes = np.fromiter(map(len, strings), np.int64, len(strings))
     starts = np.cumsum(sizes) - sizes
+    counts = np.maximum(sizes - length + 1, 0)
+    fits = np.zeros(len(data), bool)
+    fits[np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())] = True
     order = suffix_array(data, length)
-    prefix = common_prefixes(data, order, starts, length)
-    owner = np.repeat(np.arange(len(strings)), sizes)
-    kind = np.cumsum(prefix < length)
-    fits = order + length <= (starts + sizes)[owner[order]]
-    order, kind = order[fits], kind[fits]
-    repeated = np.bincount(kind)[kind] > 1
-    return owner[order], order - starts[owner[order]], kind, repeated
+    order = order[fits[order]]
+    differs = common_prefixes(data, order, starts, counts, length) < length
+    repeated = ~differs | np.append(~differs[1:], False)
+    owner = np.repeat(np.arange(len(strings), dtype=np.int32), sizes)[order]
+    return owner, order - starts[owner], repeated
 
 
 def window_prints(strings: list[bytes], owner: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
