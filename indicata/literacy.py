@@ -78,10 +78,10 @@ MET, NOT_MET = "ATINGIU", "NAO_ATINGIU"
 MSG_MUNICIPALITY = "id_municipio ausente ou inválido (esperado 7 dígitos)"
 MSG_RATE = "taxa_alfabetizacao fora de [0,100] ou nula"
 MSG_YEAR = "ano fora de [2020,2030] ou nulo"
-MSG_STATE = "sigla_uf ausente ou inválida (esperado 2 chars)"
-MSG_STATE_NULL = "sigla_uf nula"
-MSG_MUNICIPALITY_NULL = "id_municipio nulo"
-MSG_YEAR_SHORT = "ano inválido"
+MSG_STATE = "sigla_uf deve ter exatamente duas letras"
+MSG_STATE_NULL = "estado não informado"
+MSG_MUNICIPALITY_NULL = "município não informado"
+MSG_YEAR_SHORT = "ano fora do período avaliado"
 
 
 @dataclass(frozen=True)

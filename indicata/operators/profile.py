@@ -167,8 +167,8 @@ def histogram(df: DataFrame, column: str, bins: int = 40) -> DataFrame:
 
 def density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced points from min to max, with
-    Scott's bandwidth h = s n^(-1/5). Every value contributes to every grid point; the
-    contributions are summed per point inside each task before the shuffle."""
+    Scott's bandwidth h = s n^(-1/5). Equal values are counted first; each distinct value
+    then contributes to every grid point with its count as weight."""
     lo, hi, n, s = value_range(df, column)
     spark = df.sparkSession
     if n < 2 or not s:
@@ -177,10 +177,11 @@ def density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     step = (hi - lo) / (points - 1)
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
     k = F.explode(F.sequence(F.lit(1), F.lit(points))).alias("k")
-    v = df.where(~is_missing(column)).select(F.col(column).alias("x"), k)
+    equal = df.where(~is_missing(column)).groupBy(F.col(column).alias("x")).agg(F.count(F.lit(1)).alias("w"))
+    v = equal.select("x", "w", k)
     g = F.lit(lo) + (F.col("k") - 1) * F.lit(step)
     z = (g - F.col("x")) / F.lit(h)
-    sums = v.groupBy("k").agg(F.sum(F.exp(-(z * z) / 2)).alias("_s"))
+    sums = v.groupBy("k").agg(F.sum(F.col("w") * F.exp(-(z * z) / 2)).alias("_s"))
     return sums.select(
         F.col("k").cast("int").alias("k"),
         (F.lit(lo) + (F.col("k") - 1) * F.lit(step)).alias("ponto"),

@@ -1,16 +1,13 @@
-"""Exact quantiles without holding a group's values in one task.
+"""Exact quantiles without holding a group's values in one task or on the driver.
 
 A quantile by linear interpolation needs the order statistics at ranks
 ``floor(q (n - 1))`` and the next one. They are found by successive refinement: every
-pass counts the values of each pending search interval in equal-width buckets (one
-aggregation, merged map-side), and each search moves into the bucket that holds its
-rank. A bucket whose values are all equal resolves at once, so a value repeated in a
-third of all rows costs nothing extra; a bucket with few enough values is fetched and
-ranked directly. With 4096 buckets a trillion distinct values need about three passes.
-
-Driver-side state is one small record per group and wanted rank, so this suits whole
-tables or a modest number of groups; for quantiles per unit use the approximate
-sketches in :mod:`indicata.operators.profile`.
+pass counts the values of each pending search interval in buckets (one aggregation,
+merged map-side), and each search moves into the bucket that holds its rank, until the
+bucket's values are all equal. Only bucket counts reach the driver, at most ``buckets``
+per group and rank. The least and the greatest value of an interval always fall in
+different buckets, so every search ends; passes with logarithmic buckets in between keep
+their number small for values of very different size. Infinite values are counted apart.
 """
 
 from __future__ import annotations
@@ -19,109 +16,92 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-def _key_fields(df: DataFrame, by: Sequence[str]) -> list[T.StructField]:
-    return [T.StructField(f"_k{i}", df.schema[b].dataType) for i, b in enumerate(by)]
+def _log_scale(v: Column) -> Column:
+    return F.signum(v) * F.log1p(F.abs(v))
 
 
 def exact_order_statistics(
-    df: DataFrame,
-    column: str,
-    qs: Sequence[float],
-    by: Sequence[str] = (),
-    buckets: int = 4096,
-    fetch_limit: int = 100_000,
+    df: DataFrame, column: str, qs: Sequence[float], by: Sequence[str] = (), buckets: int = 4096
 ) -> dict[tuple, dict]:
     """Per group (a tuple of ``by`` values): ``n`` and ``q`` for each requested
     quantile, interpolated linearly between order statistics (position q (n - 1)).
-    NULL and NaN values are ignored."""
+    NULL and NaN values are ignored. For quantiles per unit, of which there are many, use
+    the approximate sketches in :mod:`indicata.operators.profile`."""
     spark = df.sparkSession
     v = F.col(column)
-    vals = df.where(v.isNotNull() & ~F.isnan(v)).select(*[F.col(b) for b in by], v.cast("double").alias("_v"))
-    stats = vals.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
-    ).collect()
-
+    values = df.where(v.isNotNull() & ~F.isnan(v)).select(*by, v.cast("double").alias("_v"))
+    finite = F.abs("_v") < float("inf")
+    stats = values.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(~finite & (F.col("_v") < 0)).alias("_least"),
+        F.count_if(~finite & (F.col("_v") > 0)).alias("_most"),
+        F.min(F.when(finite, F.col("_v"))).alias("_lo"),
+        F.max(F.when(finite, F.col("_v"))).alias("_hi"),
+    )
     groups: dict[tuple, dict] = {}
     pending: dict[tuple, tuple[float, float, int]] = {}
     resolved: dict[tuple, float] = {}
-    for s in stats:
-        key = tuple(s[b] for b in by)
-        n = int(s["_n"])
+    for s in stats.collect():
+        key, n = tuple(s[b] for b in by), int(s["_n"])
         groups[key] = {"n": n}
-        for q in qs:
-            k = math.floor(q * (n - 1))
-            for rank in {k, min(k + 1, n - 1)}:
-                if s["_lo"] == s["_hi"]:
-                    resolved[(key, rank)] = s["_lo"]
-                else:
-                    pending[(key, rank)] = (s["_lo"], s["_hi"], 0)
-
-    key_fields = _key_fields(df, by)
-    schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("_rank", T.LongType()),
-            T.StructField("_lo", T.DoubleType()),
-            T.StructField("_hi", T.DoubleType()),
-            T.StructField("_below", T.LongType()),
-        ]
-    )
-
-    def with_searches(searches: dict[tuple, tuple[float, float, int]]) -> DataFrame:
-        rows = [(*key, rank, lo, hi, below) for (key, rank), (lo, hi, below) in searches.items()]
-        targets = F.broadcast(spark.createDataFrame(rows, schema))
-        on = [vals[b].eqNullSafe(targets[f"_k{i}"]) for i, b in enumerate(by)]
-        cond = reduce(lambda a, b: a & b, on, vals["_v"].between(targets["_lo"], targets["_hi"]))
-        return vals.join(targets, cond, "inner")
+        for rank in {min(math.floor(q * (n - 1)) + up, n - 1) for q in qs for up in (0, 1)}:
+            if rank < s["_least"]:
+                resolved[(key, rank)] = -math.inf
+            elif rank >= n - s["_most"]:
+                resolved[(key, rank)] = math.inf
+            elif s["_lo"] == s["_hi"]:
+                resolved[(key, rank)] = s["_lo"]
+            else:
+                pending[(key, rank)] = (s["_lo"], s["_hi"], s["_least"])
 
+    search = "_rank long, _lo double, _hi double"
+    turn = 0
     while pending:
-        joined = with_searches(pending)
-        width = F.col("_hi") - F.col("_lo")
-        bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width * buckets).cast("int"), F.lit(buckets - 1))
+        if by:
+            keys = ", ".join(f"_k{i} {df.schema[b].dataType.simpleString()}" for i, b in enumerate(by))
+            rows = [(*key, rank, lo, hi) for (key, rank), (lo, hi, _) in pending.items()]
+            searches = spark.createDataFrame(rows, f"{keys}, {search}")
+            same = reduce(lambda a, b: a & b, [values[b].eqNullSafe(searches[f"_k{i}"]) for i, b in enumerate(by)])
+            joined = values.where(finite).join(searches, same)
+        else:
+            wanted = [
+                F.struct(F.lit(rank).cast("long").alias("_rank"), F.lit(lo).alias("_lo"), F.lit(hi).alias("_hi"))
+                for (_, rank), (lo, hi, _) in pending.items()
+            ]
+            joined = values.where(finite).select("_v", F.explode(F.array(*wanted)).alias("_s")).select("_v", "_s.*")
+        scale = _log_scale if turn % 2 else lambda c: c / 2
+        low, high, at = scale(F.col("_lo")), scale(F.col("_hi")), scale(F.col("_v"))
+        share = F.when(high > low, (at / 2 - low / 2) / (high / 2 - low / 2)).otherwise(0.0)
         counts = (
-            joined.groupBy(*[f"_k{i}" for i in range(len(by))], "_rank", bucket.alias("_b"))
+            joined.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+            .groupBy(*(f"_k{i}" for i in range(len(by))), "_rank", F.least(F.floor(share * buckets).cast("int"), F.lit(buckets - 1)).alias("_b"))
             .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
             .collect()
         )
-        per_search: dict[tuple, list] = {}
+        found: dict[tuple, list] = {}
         for r in counts:
-            key = tuple(r[f"_k{i}"] for i in range(len(by)))
-            per_search.setdefault((key, r["_rank"]), []).append((r["_b"], r["_c"], r["_bmin"], r["_bmax"]))
-        narrowed: dict[tuple, tuple[float, float, int]] = {}
-        fetch: dict[tuple, tuple[float, float, int]] = {}
-        for search, (lo, hi, below) in pending.items():
-            seen = below
-            for _, c, bmin, bmax in sorted(per_search.get(search, [])):
-                if search[1] < seen + c:
-                    if bmin == bmax:
-                        resolved[search] = bmin
-                    elif c <= fetch_limit or (bmin, bmax) == (lo, hi):
-                        fetch[search] = (bmin, bmax, seen)
+            found.setdefault((tuple(r[f"_k{i}"] for i in range(len(by))), r["_rank"]), []).append((r["_b"], r["_c"], r["_bmin"], r["_bmax"]))
+        narrowed = {}
+        for wanted_rank, (_, _, below) in pending.items():
+            for _, c, least, most in sorted(found[wanted_rank]):
+                if wanted_rank[1] < below + c:
+                    if least == most:
+                        resolved[wanted_rank] = least
                     else:
-                        narrowed[search] = (bmin, bmax, seen)
+                        narrowed[wanted_rank] = (least, most, below)
                     break
-                seen += c
-        if fetch:
-            got = with_searches(fetch).select(*[f"_k{i}" for i in range(len(by))], "_rank", "_v").collect()
-            values: dict[tuple, list[float]] = {}
-            for r in got:
-                key = tuple(r[f"_k{i}"] for i in range(len(by)))
-                values.setdefault((key, r["_rank"]), []).append(r["_v"])
-            for search, (_, _, below) in fetch.items():
-                resolved[search] = sorted(values[search])[search[1] - below]
+                below += c
         pending = narrowed
+        turn += 1
 
     for key, g in groups.items():
-        n = g["n"]
         for q in qs:
-            p = q * (n - 1)
+            p = q * (g["n"] - 1)
             k = math.floor(p)
-            lo_v = resolved[(key, k)]
-            hi_v = resolved[(key, min(k + 1, n - 1))]
-            g[q] = lo_v + (p - k) * (hi_v - lo_v)
+            low_value, high_value = resolved[(key, k)], resolved[(key, min(k + 1, g["n"] - 1))]
+            g[q] = low_value if p == k or low_value == high_value else low_value + (p - k) * (high_value - low_value)
     return groups

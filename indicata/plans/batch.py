@@ -24,6 +24,7 @@ from indicata.plans.gold import gold_publish, pass_schema, published_view_schema
 from indicata.plans.silver import routing_summary, silver_refine
 from indicata.session import fresh_dir
 from indicata.sources.lake import Lake, catalog_register, partition_count, partitioned_scan, read_folder
+from indicata.sources.tables import read_entity
 from indicata.streaming.ingest import PARTITIONS, sink_schema
 from indicata.streaming.jobs import DATABASE, LOG_FILE, ingest_log
 
@@ -122,7 +123,9 @@ def municipal_pass_fingerprint(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def partition_fingerprint_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year of the silver municipal pass table: row count and content digest."""
-    lake, _ = _silver_lake(spark, data_dir, "fingerprint")
+    spec, lake, run = L.INDICADOR_MUNICIPIO, new_lake(spark, "fingerprint"), RunContext(JOB)
+    bronze_ingest(spark, lake, run, {spec.name: read_entity(spark, data_dir, spec)}, entities=[spec], fail_on_error=False)
+    silver_refine(spark, lake, run, entities=[spec])
     return municipal_pass_fingerprint(spark, lake)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from indicata import literacy as L
 from indicata.context import RunContext
-from indicata.operators.quality import GateFailed, score_counts, violation_counts
+from indicata.operators.quality import FAIL, GateFailed
 from indicata.plans.bronze import bronze_frame
 from indicata.plans.concurrency import each
 from indicata.session import fresh_dir
@@ -59,17 +59,19 @@ def file_gates(lines: DataFrame) -> DataFrame:
     its own file's entity, and every entity's checks count only that entity's rows."""
     entity = file_entity(F.col("file_name"))
     text = clean_line(F.col("line"))
-    data = lines.where((F.col("line_no") > 1) & (text != "")).select(
+    is_data = (F.col("line_no") > 1) & (text != "")
+    data = lines.select(
         "file_name",
         entity.alias("entidade"),
+        is_data.alias("_data"),
         *[
-            F.when(entity == spec.name, F.from_csv(text, ddl(spec.schema), CSV_OPTIONS)).alias(f"_r_{spec.name}")
+            F.when(is_data & (entity == spec.name), F.from_csv(text, ddl(spec.schema), CSV_OPTIONS)).alias(f"_r_{spec.name}")
             for spec in L.ENTITIES
         ],
     )
-    counts = [F.count(F.lit(1)).alias("rows_read")]
+    counts = [F.count_if("_data").alias("rows_read")]
     for spec in L.ENTITIES:
-        mine = F.col("entidade") == spec.name
+        mine = F.col("_data") & (F.col("entidade") == spec.name)
         per_check = [
             (c.violations(F.col(f"_r_{spec.name}.`{c.column}`"), mine) if c.violated() is not None else F.lit(None)).cast("long")
             for c in spec.checks
@@ -78,6 +80,29 @@ def file_gates(lines: DataFrame) -> DataFrame:
     return data.groupBy("file_name", "entidade").agg(*counts)
 
 
+def file_report(gates: DataFrame) -> DataFrame:
+    """The verdict on every file of :func:`file_gates`, scored as :func:`score_counts` does.
+    A file of no known entity is listed with its rows and isn't written."""
+    passed = failed = total = F.lit(None).cast("int")
+    for spec in L.ENTITIES:
+        ok = [F.coalesce(F.col(f"_v_{spec.name}")[i] == 0, F.lit(False)) for i in range(len(spec.checks))]
+        count = lambda own: sum((c.cast("int") for c in own), F.lit(0))
+        mine = F.col("entidade") == spec.name
+        passed = F.when(mine, count(ok)).otherwise(passed)
+        failed = F.when(mine, count([~c for c, check in zip(ok, spec.checks) if check.level == FAIL])).otherwise(failed)
+        total = F.when(mine, F.lit(len(ok))).otherwise(total)
+    tenths = F.floor((passed * 2000 + total) / F.nullif(2 * total, F.lit(0)))
+    return gates.select(
+        "file_name",
+        "entidade",
+        "rows_read",
+        passed.alias("checks_passed"),
+        failed.alias("fail_checks"),
+        F.when(total == 0, 100.0).otherwise(tenths / 10).alias("score"),
+        F.coalesce(failed == 0, F.lit(False)).alias("written"),
+    )
+
+
 def csv_bronze_ingest(
     spark: SparkSession, lines: DataFrame, lake: Lake, run: RunContext, fail_on_error: bool = True
 ) -> DataFrame:
@@ -89,29 +114,20 @@ def csv_bronze_ingest(
     ``fail_on_error`` the run raises :class:`GateFailed` after writing and reporting
     when any file failed.
     """
-    typed = {spec.name: typed_entity(lines, spec) for spec in L.ENTITIES}
-    rows = []
-    ok_files: dict[str, list[str]] = {spec.name: [] for spec in L.ENTITIES}
-    for r in file_gates(lines).collect():
-        spec = L.ENTITY_BY_NAME.get(r["entidade"])
-        if spec is None:
-            continue
-        s = score_counts(r["rows_read"], r[f"_v_{spec.name}"], spec.checks)
-        rows.append((r["file_name"], spec.name, s["rows_read"], s["checks_passed"], s["fail_checks"], s["score"], s["written"]))
-        if s["written"]:
-            ok_files[spec.name].append(r["file_name"])
+    path = fresh_dir(spark, "csv-report")
+    file_report(file_gates(lines)).write.parquet(path)
+    report = spark.read.schema(REPORT_SCHEMA).parquet(path)
 
     def land(spec: L.EntitySpec) -> None:
-        if ok_files[spec.name]:
-            keep = typed[spec.name].where(F.col("file_name").isin(ok_files[spec.name]))
-            partition_overwrite(_with_lineage(keep, spec, run), lake.bronze(spec.name), ("ano",))
+        accepted = report.where(F.col("written") & (F.col("entidade") == spec.name)).select("file_name")
+        keep = typed_entity(lines, spec).join(accepted, "file_name", "left_semi")
+        partition_overwrite(_with_lineage(keep, spec, run), lake.bronze(spec.name), ("ano",))
 
     each(land, L.ENTITIES)
-    rows.sort()
-    report = spark.createDataFrame(rows, REPORT_SCHEMA)
-    failed = sorted(r[0] for r in rows if not r[6])
+    known = F.col("entidade").isin([spec.name for spec in L.ENTITIES])
+    failed = [r["file_name"] for r in report.where(~F.col("written") & known).orderBy("file_name").select("file_name").take(20)]
     if failed and fail_on_error:
-        raise GateFailed(f"files with violated FAIL checks: {', '.join(failed)}", report)
+        raise GateFailed(f"files with violated FAIL checks (the first 20): {', '.join(failed)}", report)
     return report
 
 

@@ -17,6 +17,7 @@ from indicata.operators.aggregates import status_summary
 from indicata.operators.ranking import rank_within
 from indicata.plans import gold
 from indicata.plans.silver import passing_rows
+from indicata.session import fresh_dir
 from indicata.sources.tables import read_entity
 
 
@@ -75,17 +76,19 @@ def audit_rate_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_ranking_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """States of the ranking view with no trend row for the same state and year."""
+    ranked = gold.municipal_network(_silver(spark, data_dir, "indicador_municipio"))
     return audits.orphans(
-        unit_ranking_view(spark, data_dir), state_trend_view(spark, data_dir), ["sigla_uf", "ano"], "sigla_uf"
+        ranked.select(gold.state_of().alias("sigla_uf"), "ano"), state_trend_view(spark, data_dir), ["sigla_uf", "ano"], "sigla_uf"
     )
 
 
 def top10_per_state(spark: SparkSession, data_dir: str, year: int = 2024, k: int = 10) -> DataFrame:
     """The ten best municipalities per state by rate in ``year`` (ties at the cut kept,
     NULL state included), ordered by state, rank and code."""
-    ranked = unit_ranking_view(spark, data_dir)
+    # Ranks are within a year, so the year is chosen before ranking, in both of its scans.
+    ranked = gold.unit_ranking(_silver(spark, data_dir, "indicador_municipio").where(F.col("ano") == year))
     return (
-        ranked.where((F.col("ano") == year) & (F.col("ranking_uf") <= k))
+        ranked.where(F.col("ranking_uf") <= k)
         .select("sigla_uf", "id_municipio", "taxa_alfabetizacao", "ranking_uf")
         .orderBy(
             F.col("sigla_uf").asc_nulls_last(),
@@ -138,7 +141,11 @@ def unit_gap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("gap_meta_2025").isNotNull())
         .select("id_municipio", gold.state_of().alias("sigla_uf"), "ano", "serie", "gap_meta_2025")
     )
-    return rank_within(view, ["sigla_uf", "ano"], "gap_meta_2025", descending=False, out="prioridade")
+    # Ranking reads its rows twice; written once, the target join runs once.
+    path = fresh_dir(spark, "gaps")
+    view.write.parquet(path)
+    gaps = spark.read.schema(view.schema).parquet(path)
+    return rank_within(gaps, ["sigla_uf", "ano"], "gap_meta_2025", descending=False, out="prioridade")
 
 
 def state_municipal_consistency(spark: SparkSession, data_dir: str) -> DataFrame:

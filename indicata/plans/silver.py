@@ -24,7 +24,7 @@ from indicata.operators.quality import quarantine_reason, routing_counts, row_fl
 from indicata.operators.transforms import round_by_prefix
 from indicata.plans.concurrency import each
 from indicata.session import fresh_dir
-from indicata.sources.lake import Lake, overwrite_partition, partition_overwrite, partitioned_scan
+from indicata.sources.lake import Lake, overwrite_partition, partition_overwrite, partitioned_scan, read_folder
 from indicata.sources.tables import read_entity
 
 VERDICT = "_dq_passou"
@@ -86,18 +86,30 @@ def _pct(passed: int, total: int) -> float:
 
 
 def refine_entity(
-    bronze: DataFrame, spec: EntitySpec, lake: Lake, run: RunContext
+    bronze: DataFrame, spec: EntitySpec, lake: Lake, run: RunContext, periods: Sequence[int] | None = None
 ) -> tuple[int, int]:
     """Route one entity's bronze rows into the lake; returns (passed, quarantined).
 
     Two writes, two scans of the input, and no recount: row counts are observed while
     writing. Pass partitions present in the batch are replaced; the run date's
-    quarantine partition is replaced even when empty; other partitions are kept.
+    quarantine partition is replaced even when empty; other partitions are kept. A run
+    limited to ``periods`` keeps what earlier runs of the day rejected in other years.
     """
     flagged = refine(bronze, spec, run)
     passed_rows, _ = split_routes(flagged, VERDICT)
     n_pass = partition_overwrite(passed_rows, lake.silver_pass(spec.name), ("ano",))
-    n_quar = overwrite_partition(quarantined(flagged, spec, run), lake.quarantine(spec.name), "anomesdia", run.day)
+    rejected = quarantined(flagged, spec, run)
+    kept = 0
+    if periods is not None:
+        spark = bronze.sparkSession
+        earlier = read_folder(spark, f"{lake.quarantine(spec.name)}/anomesdia={run.day}", rejected.schema)
+        if earlier is not None:
+            # The partition is about to be replaced, so what stays is copied out of it first.
+            others = earlier.where(~F.coalesce(F.col("ano").isin(list(periods)), F.lit(False)))
+            copy = fresh_dir(spark, "kept-rejects")
+            kept = overwrite_partition(others, copy, "copy", "1")
+            rejected = rejected.unionByName(spark.read.schema(rejected.schema).parquet(f"{copy}/copy=1"))
+    n_quar = overwrite_partition(rejected, lake.quarantine(spec.name), "anomesdia", run.day) - kept
     return n_pass, n_quar
 
 
@@ -134,7 +146,7 @@ def silver_refine(
                 bronze = bronze.where(F.col("ano").isin(list(periods)))
         else:
             bronze = partitioned_scan(spark, lake.bronze(spec.name), bronze_schema(spec), periods=periods)
-        n_pass, n_quar = refine_entity(bronze, spec, lake, run)
+        n_pass, n_quar = refine_entity(bronze, spec, lake, run, periods)
         return (spec.name, n_pass, n_quar, _pct(n_pass, n_pass + n_quar))
 
     rows = each(route, entities)

@@ -10,7 +10,7 @@ expression, so every line is parsed in the task that reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,3 +68,16 @@ def csv_typed_scan(lines: DataFrame, schema: T.StructType, strict: bool = False)
     return data.select("file_name", F.col("line_no").cast("int").alias("line_no"), parsed.alias("_r")).select(
         "file_name", "line_no", *[F.col(f"_r.`{f.name}`").alias(f.name) for f in schema.fields]
     )
+
+
+def read_csv_files(spark: SparkSession, path: str, schema: T.StructType, pattern: str | None = None) -> DataFrame:
+    """Typed rows of the headed CSV files under ``path`` (subfolders included), with
+    ``source_file`` naming each row's file. ``pattern`` keeps only file names that match it.
+
+    Fields bind to the schema by position, whatever the header says; an empty or unparsable
+    cell and a missing trailing field are NULL. Large files are split between tasks.
+    """
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS, header="true", enforceSchema="true", recursiveFileLookup="true")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    return reader.csv(path).select("*", F.col("_metadata.file_path").alias("source_file"))

@@ -36,6 +36,8 @@ EVENT_COLUMNS = [f.name for f in EVENT_FIELDS.fields]
 
 # An ISO-8601 clock time followed by its offset: "Z", "+hh:mm", "+hhmm" or "+hh".
 _HAS_OFFSET = r"(?i)[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?\s*(z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+# A bare clock time would otherwise be read as today's.
+_HAS_DATE = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # A calendar date without a time of day (midnight UTC).
 _DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _DAY_MICROS = 86_400_000_000
@@ -58,7 +60,11 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     time) and the event fields, plus the message columns named in ``keep``. Extra JSON
     fields are ignored, missing ones are NULL. The message key is dropped: the payload
     carries the municipality."""
-    event = F.from_json(value_text(F.col("value")), EVENT_FIELDS, {"mode": "PERMISSIVE"})
+    # Read as a list of one object, so text after the object makes the value malformed.
+    listed = F.concat(F.lit("["), value_text(F.col("value")), F.lit("]"))
+    events = F.from_json(listed, T.ArrayType(EVENT_FIELDS), {"mode": "PERMISSIVE"})
+    event = F.col("_events")[0]
+    messages = messages.withColumn("_events", F.when(F.size(events) == 1, events))
     return messages.select(
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("kafka_timestamp"),
@@ -69,13 +75,13 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 
 def parse_event_time(text: Column) -> Column:
     """ISO-8601 text to a timestamp: an explicit offset is honoured, text without one is
-    read as UTC, and unparsable text (including impossible dates) gives NULL."""
+    read as UTC, and unparsable text (an impossible date, a time without a date) gives NULL."""
     as_utc = (
         F.when(text.rlike(_HAS_OFFSET), text)
         .when(text.rlike(_DATE_ONLY), F.concat(text, F.lit("T00:00:00Z")))
         .otherwise(F.concat(text, F.lit("Z")))
     )
-    return F.try_to_timestamp(as_utc)
+    return F.when(text.rlike(_HAS_DATE), F.try_to_timestamp(as_utc))
 
 
 def utc_parts(ts: Column) -> dict[str, Column]:

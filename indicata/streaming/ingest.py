@@ -115,7 +115,7 @@ def start_risk_sink(
     checkpoint: str,
     available_now: bool = True,
     name: str | None = None,
-    spread: int = 1,
+    rows_per_task: int = 100_000,
 ) -> StreamingQuery:
     """Start the classify-and-append query. With ``available_now`` it consumes what is
     in the log when it starts and then stops on its own; otherwise it runs until stopped.
@@ -123,12 +123,11 @@ def start_risk_sink(
     Events are hashed by their hour partition before the sink, so each micro-batch
     writes one file per hour present (not one per input partition and hour). The work
     of one hour is bounded by the micro-batch size (``maxOffsetsPerTrigger`` or
-    ``maxFilesPerTrigger`` on the source); where single hours still dominate a batch,
-    ``spread`` salts the hash with the message offset so an hour is written by that many
-    tasks (and files). Adaptive skew handling does not apply to streaming batches."""
-    keys = [F.col(c) for c in PARTITIONS]
-    if spread > 1:
-        keys.append(F.pmod(F.xxhash64("msg_offset"), F.lit(spread)))
+    ``maxFilesPerTrigger`` on the source). An hour, the NULL hour included, is split by
+    runs of ``rows_per_task`` offsets, so one that dominates a batch is written by many
+    tasks while small batches keep few files. Adaptive skew handling does not apply to
+    streaming batches."""
+    keys = [*(F.col(c) for c in PARTITIONS), F.floor(F.col("msg_offset") / rows_per_task)]
     events = risk_events(messages).repartition(*keys)
     writer = (
         events.writeStream.format("parquet")

@@ -4,7 +4,7 @@ from indicata import literacy as L
 from indicata.context import RunContext
 from indicata.operators.quality import GateFailed
 from indicata.plans.deliveries import csv_bronze_ingest, typed_entity
-from indicata.sources.delimited import HeaderMismatch, csv_typed_scan
+from indicata.sources.delimited import HeaderMismatch, csv_typed_scan, read_csv_files
 from indicata.sources.lake import Lake
 
 HEADER = ",".join(L.MUNICIPAL_RESULTS.fieldNames())
@@ -62,3 +62,23 @@ def test_csv_bronze_writes_passing_files_and_reports_failures(spark, tmp_path):
     stored = spark.read.parquet(lake.bronze("indicador_municipio")).collect()
     assert [r["_source_file"] for r in stored] == ["a/indicador_municipio.csv"]
     assert typed_entity(lines(spark, files), L.INDICADOR_UF).count() == 0
+
+
+def test_every_delivered_file_is_reported(spark, tmp_path):
+    lines = [("d/indicador_municipio.csv", 1, "ano,id_municipio"), ("d/indicador_municipio.csv", 2, "2024,1234567,2,3,50.0"), ("e/indicador_municipio.csv", 1, "ano,id_municipio"), ("d/outro.csv", 1, "a"), ("d/outro.csv", 2, "1")]
+    lake = Lake(str(tmp_path / "lake"))
+    report = csv_bronze_ingest(spark, spark.createDataFrame(lines, "file_name string, line_no int, line string"), lake, RunContext("t"), fail_on_error=False)
+    got = {r["file_name"]: (r["entidade"], r["rows_read"], r["written"]) for r in report.collect()}
+    assert got["d/indicador_municipio.csv"] == ("indicador_municipio", 1, True)
+    assert got["e/indicador_municipio.csv"][:2] == ("indicador_municipio", 0)
+    assert got["d/outro.csv"] == ("outro", 1, False)
+    assert spark.read.parquet(lake.bronze("indicador_municipio")).count() == 1
+
+
+def test_folder_of_csv_files(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "x.csv").write_text("ano,id_municipio\n2024,0123456\ndois mil,\n2023\n")
+    (tmp_path / "y.csv").write_text("ano,id_municipio\n")
+    rows = read_csv_files(spark, str(tmp_path), spark.createDataFrame([], "ano int, id_municipio string").schema).collect()
+    assert sorted((r["ano"] or 0, r["id_municipio"]) for r in rows if r["id_municipio"]) == [(2024, "0123456")]
+    assert len(rows) == 3 and all(r["source_file"].endswith("a/x.csv") for r in rows)

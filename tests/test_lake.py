@@ -107,3 +107,14 @@ def test_folders_without_data_have_no_partitions(spark, tmp_path):
     assert folder_fingerprint(spark, {"t": empty}, {"t": ["ano"]}).count() == 0
     name = catalog_register(spark, "test_catalog", "empty_view", empty, spark.createDataFrame([], "v int, ano int").schema, ["ano"])
     assert partition_count(spark, name) == 0 and spark.table(name).count() == 0
+
+
+def test_partial_rerun_keeps_rejects_of_other_years(spark, tmp_path):
+    lake, run, spec = Lake(str(tmp_path / "lake")), RunContext("t"), L.INDICADOR_MUNICIPIO
+    raw = muni(spark, [(2023, "123", 2, "3", 50.0), (2024, "456", 2, "3", 60.0), (2024, "789", 2, "3", 60.0), (None, "1234567", 2, "3", 1.0)])
+    silver_refine(spark, lake, run, entities=[spec], sources={spec.name: raw})
+    fixed = raw.where("id_municipio != '789'")
+    report = silver_refine(spark, lake, run, entities=[spec], periods=[2024], sources={spec.name: fixed}).first()
+    assert (report["passed"], report["quarantined"]) == (0, 1)
+    rejects = spark.read.parquet(lake.quarantine(spec.name)).collect()
+    assert sorted((r["ano"] or 0, r["id_municipio"]) for r in rejects) == [(0, "1234567"), (2023, "123"), (2024, "456")]

@@ -2,6 +2,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 
 from indicata.operators.profile import approx_quartiles, box_stats, density, describe, histogram
 from indicata.operators.quantiles import exact_order_statistics
@@ -26,7 +27,7 @@ def test_exact_quantiles_match_numpy(spark):
     vals = [rng.gauss(70, 15) for _ in range(3000)] + [55.5] * 1500 + [float("nan"), None]
     groups = [rng.choice([2, 5]) for _ in vals]
     df = values_df(spark, vals, groups).repartition(6)
-    got = exact_order_statistics(df, "x", [0.25, 0.5, 0.75], by=["g"], buckets=16, fetch_limit=50)
+    got = exact_order_statistics(df, "x", [0.25, 0.5, 0.75], by=["g"], buckets=16)
     for g in (2, 5):
         xs = np.array([v for v, k in zip(vals, groups) if k == g and v is not None and not math.isnan(v)])
         for q in (0.25, 0.5, 0.75):
@@ -63,3 +64,14 @@ def test_approx_quartiles_within_rank_error(spark):
         ans = row[name]
         assert ans in vals
         assert sum(v < ans for v in vals) <= (q + 0.01) * n and sum(v > ans for v in vals) <= (1 - q + 0.01) * n
+
+
+@pytest.mark.parametrize("by", [[], ["g"]])
+def test_quartiles_with_infinite_and_very_different_values(spark, by):
+    values = [float(i) for i in range(3000)] + [math.inf, -math.inf, 1e300, -1e-300, 1e-300, float("nan"), None]
+    df = spark.createDataFrame([("a", v) for v in values], "g string, x double")
+    got = exact_order_statistics(df, "x", [0.0, 0.25, 0.5, 1.0], by=by, buckets=16)[("a",) if by else ()]
+    finite = sorted(v for v in values if v is not None and v == v)
+    at = lambda q: finite[int(q * (len(finite) - 1))] + (q * (len(finite) - 1) % 1) * (finite[min(int(q * (len(finite) - 1)) + 1, len(finite) - 1)] - finite[int(q * (len(finite) - 1))])
+    assert got["n"] == len(finite) and got[0.0] == -math.inf and got[1.0] == math.inf
+    assert got[0.25] == pytest.approx(at(0.25)) and got[0.5] == pytest.approx(at(0.5))

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from indicata import literacy as L
 from indicata.context import RunContext
-from indicata.operators.quality import Check, GateFailed, gate_report, gate_summary
+from indicata.operators.quality import Check, GateFailed, score_counts, violation_counts
 from indicata.plans.bronze import bronze_ingest
 from indicata.plans.silver import VERDICT, quarantined, refine
 from indicata.sources.lake import Lake
@@ -20,22 +20,20 @@ def muni(spark, rows):
 def test_checks_with_one_null(spark):
     df = spark.createDataFrame([(None,), ("3",)], "rede string").withColumn("x", F.lit(None).cast("double"))
     checks = [Check("not_null", "rede", "FAIL"), Check("range", "x", "WARN", lo=0, hi=100), Check("in_set", "rede", "WARN", values=("3",))]
-    got = [r["violacoes"] for r in gate_report(df, checks).orderBy("check_no").collect()]
-    assert got == [1, 0, 0]
+    assert violation_counts(df, checks).first()["violacoes"] == [1, 0, 0]
 
 
 def test_range_counts_nan_as_outside(spark):
     df = spark.createDataFrame([(float("nan"),), (50.0,), (120.0,), (None,)], "x double")
-    got = gate_report(df, [Check("range", "x", "WARN", lo=0, hi=100)]).first()["violacoes"]
-    assert got == 2
+    assert violation_counts(df, [Check("range", "x", "WARN", lo=0, hi=100)]).first()["violacoes"] == [2]
 
 
 def test_gate_score(spark):
     df = spark.createDataFrame([("9", 1)], "rede string, ano int")
     checks = [Check("not_null", "ano", "FAIL")] * 4 + [Check("in_set", "rede", "WARN", values=("0", "3"))]
-    s = gate_summary(gate_report(df, checks)).first()
+    s = score_counts(1, violation_counts(df, checks).first()["violacoes"], checks)
     assert (s["score"], s["checks_passed"], s["fail_checks"], s["warn_checks"], s["written"]) == (80.0, 4, 0, 1, True)
-    assert gate_summary(gate_report(df, [])).first()["score"] == 100.0
+    assert score_counts(1, [], [])["score"] == 100.0
 
 
 def test_bronze_raises_after_writing_passing_entities(spark, tmp_path):

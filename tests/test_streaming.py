@@ -40,16 +40,19 @@ def test_decode_keeps_bad_messages_and_parses_times(spark):
         (9, "t", 0, None, None, BROKER),
         event(10, ts="2026-09-10"),
         event(11, ts="2026-09-10T23:59:59.123456-0300"),
+        (12, "t", 0, None, b'{"id_municipio": "3550308"}xx', BROKER),
+        (13, "t", 0, None, b'{"id_municipio": "3550308"}{"ano": 2025}', BROKER),
+        event(14, ts="10:00:00"),
     ]
     out = {r["msg_offset"]: r for r in classify_events(decode_messages(log(spark, rows))).collect()}
-    assert len(out) == 11
+    assert len(out) == 14 and out[14]["event_ts"] is None and out[14]["ano"] == 2025
     assert (out[10]["day"], out[10]["hour"]) == (10, 0)
     assert (out[11]["day"], out[11]["hour"]) == (11, 2)
     assert out[1]["event_ts"] == datetime(2026, 9, 10, 11, 0) and out[1]["hour"] == 11
     assert out[2]["hour"] == 11 and out[3]["hour"] == 11
     assert out[4]["event_ts"] is None and out[5]["event_ts"] is None and out[4]["year"] is None
     assert (out[6]["taxa_alfabetizacao"], out[6]["risco_alfabetizacao"], out[6]["day"]) == (60.0, "ATENCAO", 7)
-    for k in (7, 8, 9):
+    for k in (7, 8, 9, 12, 13):
         assert out[k]["id_municipio"] is None and out[k]["taxa_alfabetizacao"] is None
         assert out[k]["risco_alfabetizacao"] == L.RISK_MISSING_STREAM
 
@@ -97,7 +100,7 @@ def test_salted_sink_keeps_every_message_once(spark, tmp_path):
     folder = tmp_path / "log"
     lake = Lake(str(tmp_path / "lake"))
     spark.createDataFrame([event(i) for i in range(20)], LOG_SCHEMA).write.parquet(str(folder))
-    q = start_risk_sink(file_log_stream(spark, str(folder), "*.parquet"), lake.stream("s"), lake.checkpoint("s"), spread=3)
+    q = start_risk_sink(file_log_stream(spark, str(folder), "*.parquet"), lake.stream("s"), lake.checkpoint("s"), rows_per_task=1)
     q.awaitTermination()
     assert sorted(r["msg_offset"] for r in read_sink(spark, lake.stream("s")).collect()) == list(range(20))
 
