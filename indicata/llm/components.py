@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indicata.llm.storage import stored
+from indicata.llm.storage import result_of, stored, working_tables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,6 +15,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     graph shrinks to the joined nodes; the number of passes grows with the logarithm of the
     longest chain. Self-links are allowed, NULL ends are ignored.
     """
+    with working_tables(links.sparkSession):
+        return result_of(_components(links), "components")
+
+
+def _components(links: DataFrame) -> DataFrame:
     pairs = links.select(F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b")).dropna()
     edges = stored(pairs.union(pairs.select("b", "a")).distinct(), "links")
     joined = None

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from indicata.llm.components import connected_components
 from indicata.llm.shingles import mixed, shingle_sets
-from indicata.llm.storage import stored
+from indicata.llm.storage import result_of, stored, working_tables
 
 CLASSES = 64
 # Most members of a group in the token-group matrix.
@@ -285,12 +285,18 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     shingles and no links. Rows that repeat a doc_id count as linked; a row without doc_id
     belongs to the documents with an equal set, if any (else its component is NULL).
     """
+    with working_tables(docs.sparkSession):
+        return result_of(_linked(docs, words, percent), "similar-documents")
+
+
+def _linked(docs: DataFrame, words: int, percent: int) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     profiles = stored(_profiles(rows, words, percent, *common_shingles(rows, words, size)), "profiles")
     sets = profiles.where("n > 0 AND doc_id IS NOT NULL").groupBy("high", "low").agg(F.min("doc_id").alias("node"))
     sets = stored(sets, "sets")
     first_rows = profiles.join(sets.withColumnRenamed("node", "doc_id"), ["high", "low", "doc_id"])
+    first_rows = stored(first_rows.select("doc_id", "n", "rare", "classes"), "first-rows")
     by_token = Window.partitionBy("token")
     shared = stored(
         first_rows.select(F.col("doc_id").alias("node"), "n", F.posexplode("rare").alias("place", "token"))
@@ -304,7 +310,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         rows.withColumnRenamed("doc_id", "node").join(shared.select("node").distinct().hint("shuffle_hash"), "node", "left_semi"), "texts"
     )
     leaders = shared.where("place < 4 AND node > first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-    links = stored(_similar(*_likely(leaders, texts, words, percent), percent), "similar")
+    with working_tables(docs.sparkSession):
+        links = result_of(_similar(*_likely(leaders, texts, words, percent), percent), "similar")
     groups = connected_components(links)
 
     apart = (

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indicata.llm.shingles import mixed, text_pieces
-from indicata.llm.storage import stored
+from indicata.llm.storage import result_of, stored, working_tables
 from indicata.llm.suffixes import repeated_windows, window_prints, words_at
 
 ANCHOR = 16
@@ -212,6 +212,11 @@ def repeated_spans(docs: DataFrame, length: int = 400, shard_bytes: int = SHARD_
     ``docs`` needs doc_id and text. Returns doc_id, print (a hash of the text) and spans, for
     documents that have any. Documents with the same id and text have one row.
     """
+    with working_tables(docs.sparkSession):
+        return result_of(_repeated(docs, length, shard_bytes), "repeated-spans")
+
+
+def _repeated(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("print"), F.col("text").cast("binary").alias("text"))
     runs = stored(
         rows.where(F.octet_length("text") >= length).mapInArrow(_find_runs(length), "doc_id long, print long, start long, n long, anchor long"), "runs"

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from indicata.session import fresh_dir
 
+# Folders written by `stored` in the open `working_tables` blocks, innermost last.
+_written: list[list[str]] = []
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared folder and return it read from there.
@@ -15,5 +21,31 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_dir(spark, label)
+    if _written:
+        _written[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``stored`` writes within the block when it ends. A result must be
+    stored by ``result_of`` to outlive it."""
+    own: list[str] = []
+    _written.append(own)
+    try:
+        yield
+    finally:
+        _written.remove(own)
+        for folder in own:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def result_of(df: DataFrame, label: str) -> DataFrame:
+    """Store ``df`` as the result of the innermost ``working_tables`` block."""
+    own = _written.pop()
+    try:
+        return stored(df, label)
+    finally:
+        _written.append(own)
