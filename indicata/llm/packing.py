@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 from collections import deque
 from collections.abc import Iterator
 
@@ -43,7 +44,8 @@ class WordTokenizer:
         self._words: dict[str, bytes] = {}
 
     def _packed(self, text: str) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in self._encode(text))
+        ids = self._encode(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def packed_ids(self, text: str) -> bytes:
         """The ids of ``text`` as consecutive little-endian unsigned 32-bit integers."""
