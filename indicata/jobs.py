@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indicata.plans import batch, deliveries, exploration, models, profiling, reports, silver
+from indicata.plans import batch, deliveries, exploration, models, profiling, reports, silver, territories
 from indicata.streaming import jobs as stream
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -30,6 +30,8 @@ JOBS: dict[str, Job] = {
     "state_attainment_summary": reports.state_attainment_summary,
     "unit_gap_ranking": reports.unit_gap_ranking,
     "state_municipal_consistency": reports.state_municipal_consistency,
+    "state_inequality": territories.state_inequality,
+    "target_trajectory": territories.target_trajectory,
     # audits
     "audit_duplicate_keys": reports.audit_duplicate_keys,
     "audit_required_nulls": reports.audit_required_nulls,
@@ -89,6 +91,7 @@ JOBS: dict[str, Job] = {
     # stream
     "stream_risk_ingest": stream.stream_risk_ingest,
     "stream_catch_up": stream.stream_catch_up,
+    "current_results": stream.current_results,
     "stream_publish": stream.stream_publish,
     "stream_json_decode": stream.stream_json_decode,
     "stream_risk_distribution": stream.stream_risk_distribution,

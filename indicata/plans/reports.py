@@ -174,13 +174,14 @@ def state_municipal_consistency(spark: SparkSession, data_dir: str) -> DataFrame
 def audit_target_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target rows whose yearly path goes down somewhere between 2024 and 2030 (a path
     must never decrease), for the three target tables: the row's territory, year and
-    how many yearly steps decrease."""
+    how many targets lie below the last known one before them."""
     specs = [(L.META_BRASIL, F.lit(None).cast("string")), (L.META_UF, F.col("sigla_uf")), (L.META_MUNICIPIO, F.col("id_municipio"))]
     parts = []
     for spec, territory in specs:
         rows = read_entity(spark, data_dir, spec)
         steps = [
-            F.coalesce((F.col(b) < F.col(a)).cast("int"), F.lit(0)) for a, b in zip(L.TARGETS, L.TARGETS[1:])
+            F.coalesce((F.col(target) < F.coalesce(*reversed(L.TARGETS[:i]))).cast("int"), F.lit(0))
+            for i, target in enumerate(L.TARGETS) if i
         ]
         down = sum(steps[1:], steps[0])
         parts.append(
@@ -196,10 +197,11 @@ def audit_target_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revised_result_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipal result keys delivered more than once with different rates (revisions),
-    with the number of distinct rates and their range. One aggregation by key."""
+    with the number of distinct rates and their range. A missing rate counts as a version
+    of its own. One aggregation by key."""
     rows = read_entity(spark, data_dir, L.INDICADOR_MUNICIPIO)
     out = rows.groupBy("ano", "id_municipio", "serie", "rede").agg(
-        F.count_distinct("taxa_alfabetizacao").alias("versoes"),
+        (F.count_distinct("taxa_alfabetizacao") + F.max(F.col("taxa_alfabetizacao").isNull().cast("int"))).alias("versoes"),
         F.min("taxa_alfabetizacao").alias("taxa_min"),
         F.max("taxa_alfabetizacao").alias("taxa_max"),
     )

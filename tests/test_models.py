@@ -45,9 +45,9 @@ def test_model_jobs_cover_every_feature_row(spark, sf001):
     reg = models.rate_regression(spark, sf001)
     assert reg.count() == n
     held = reg.where(F.col("conjunto") == "teste").select(
-        F.avg((F.col("taxa_seguinte") - F.col("taxa_prevista")) ** 2).alias("mse")
-    ).first()["mse"]
-    assert held is None or held >= 0
+        F.avg((F.col("taxa_seguinte") - F.col("taxa_prevista")) ** 2).alias("error"), F.var_pop("taxa_seguinte").alias("spread")
+    ).first()
+    assert held["error"] < held["spread"]
     risk = models.target_risk_classifier(spark, sf001)
     assert risk.count() == n
     assert risk.where((F.col("prob_risco") < 0) | (F.col("prob_risco") > 1)).count() == 0
