@@ -113,3 +113,22 @@ def test_empty_log_gives_an_empty_sink(spark, tmp_path):
     q.awaitTermination()
     assert read_sink(spark, lake.stream("s")).count() == 0
     assert read_sink(spark, str(tmp_path / "never-written")).count() == 0
+
+
+def test_current_results_take_the_newest_measurement(spark, sf001):
+    from indicata.plans.exploration import dedup_by_key
+    from indicata.streaming.jobs import classified_log, current_results
+
+    key = lambda r: (r["ano"], r["id_municipio"], r["serie"], r["rede"])
+    newest = {}
+    for r in classified_log(spark, sf001).select("ano", "id_municipio", "serie", "rede", "event_ts", "taxa_alfabetizacao").collect():
+        rate = r["taxa_alfabetizacao"]
+        if r["event_ts"] and len(r["id_municipio"] or "") == 7 and rate is not None and 0 <= rate <= 100 and 2020 <= (r["ano"] or 0) <= 2030:
+            newest[key(r)] = max(newest.get(key(r), (r["event_ts"], rate)), (r["event_ts"], rate))
+    official = {key(r): r["taxa_alfabetizacao"] for r in dedup_by_key(spark, sf001).collect()}
+    rows = current_results(spark, sf001).collect()
+    assert len(rows) == len(newest.keys() | official.keys())
+    for r in rows:
+        moment, rate = newest.get(key(r), (None, None))
+        assert (r["taxa_oficial"], r["taxa_medida"], r["medida_em"]) == (official.get(key(r)), rate, moment)
+        assert r["taxa_atual"] == (official.get(key(r)) if rate is None else rate)
