@@ -31,8 +31,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without their long strings that occur elsewhere; emptied documents go."""
-    cut = repeats.without_repeats(docs.select(COLUMNS), length=400)
+    """Texts without their passages of more than 50 words, or of 250 bytes, that occur elsewhere;
+    emptied documents go."""
+    cut = repeats.without_repeats(docs.select(COLUMNS), length=250, words=51)
     # A cut can fall inside a character; its remaining bytes go too.
     rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     changed = F.size("spans") > 0

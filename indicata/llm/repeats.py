@@ -184,15 +184,16 @@ def _merge_shards(parts: pa.Table) -> pa.Table:
     return pa.table({"anchor": pa.array(anchors, pa.int64()), "name": pa.array(found_names, pa.binary()), "starts": pa.array(starts, pa.binary())})
 
 
-def _spans(length: int):
-    """Per document the bytes covered by its repeated windows, as maximal runs."""
+def _spans(length: int, gap: int):
+    """Per document the bytes covered by its repeated windows, as maximal runs. A window joins
+    the run before it if it starts at most ``gap`` bytes after the last one there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = []
             for own in batch.column(2).to_pylist():
                 at = np.unique(np.concatenate([np.frombuffer(s, np.int32).astype(np.int64) + r["start"] for r in own for s in r["starts"]]))
-                new = np.flatnonzero(np.append(True, np.diff(at) > length))
+                new = np.flatnonzero(np.append(True, np.diff(at) > gap))
                 last = np.append(new[1:], len(at)) - 1
                 spans.append([{"start": int(a), "end": int(b) + length} for a, b in zip(at[new], at[last], strict=True)])
             yield pa.RecordBatch.from_arrays(
@@ -206,17 +207,18 @@ def _spans(length: int):
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
-def repeated_spans(docs: DataFrame, length: int = 400, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 400, shard_bytes: int = SHARD_BYTES, joined: bool = True) -> DataFrame:
     """Byte spans of texts covered by a string of ``length`` bytes that also starts elsewhere.
 
     ``docs`` needs doc_id and text. Returns doc_id, print (a hash of the text) and spans, for
-    documents that have any. Documents with the same id and text have one row.
+    documents that have any. Documents with the same id and text have one row. Strings that
+    only overlap or touch make one span if ``joined``, else a span each.
     """
     with working_tables(docs.sparkSession):
-        return result_of(_repeated(docs, length, shard_bytes), "repeated-spans")
+        return result_of(_repeated(docs, length, shard_bytes, length if joined else 1), "repeated-spans")
 
 
-def _repeated(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+def _repeated(docs: DataFrame, length: int, shard_bytes: int, gap: int) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("print"), F.col("text").cast("binary").alias("text"))
     runs = stored(
         rows.where(F.octet_length("text") >= length).mapInArrow(_find_runs(length), "doc_id long, print long, start long, n long, anchor long"), "runs"
@@ -256,29 +258,51 @@ def _repeated(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
         .join(hits, ["anchor", "name"])
         .groupBy("doc_id", "print")
         .agg(F.collect_list(F.struct("start", "starts")).alias("found"))
-        .mapInArrow(_spans(length), f"doc_id long, print long, spans {SPANS}")
+        .mapInArrow(_spans(length, gap), f"doc_id long, print long, spans {SPANS}")
     )
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def _long_spans(text: pa.Buffer, spans: list[dict], length: int, words: int) -> list[dict]:
+    """The spans of at least ``length`` bytes or ``words`` words; those that touch are joined."""
+    long: list[dict] = []
+    for s in spans:
+        start, end = s["start"], s["end"]
+        if end - start >= length or len(text[start:end].to_pybytes().split()) >= words:
+            if long and start <= long[-1]["end"]:
+                long[-1]["end"] = end
+            else:
+                long.append({"start": start, "end": end})
+    return long
+
+
+def without_repeats(docs: DataFrame, length: int = 400, words: int | None = None) -> DataFrame:
     """``docs`` with ``kept`` (the bytes of its text outside repeated spans) and ``spans``.
 
+    A repeated string goes if it has ``length`` bytes or, if given, ``words`` words, however
+    short these are.
+
     Texts are judged as UTF-8 bytes on the input; every copy of a repeated string goes, the
     first included. A NULL text is empty. Rows that repeat a doc_id are separate documents.
     Columns of ``docs`` named kept or spans are replaced.
     """
-    found = repeated_spans(docs, length)
+    # So many words have at least one byte each and one between them.
+    shortest = length if words is None else max(ANCHOR, min(length, 2 * words - 1))
+    found = repeated_spans(docs, shortest, joined=words is None)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
-            for text, spans in zip(batch.column("kept"), batch.column("spans").to_pylist(), strict=True):
-                if spans:
-                    whole = text.as_buffer()
+            kept, cuts = [], batch.column("spans").to_pylist()
+            for row, text in enumerate(batch.column("kept")):
+                whole = text.as_buffer()
+                if words is not None:
+                    cuts[row] = _long_spans(whole, cuts[row], length, words)
+                if spans := cuts[row]:
                     edges = [0, *(e for s in spans for e in (s["start"], s["end"])), len(whole)]
                     kept.append(b"".join(whole[a:b].to_pybytes() for a, b in zip(edges[::2], edges[1::2], strict=True)))
                 else:
                     kept.append(text.as_py())
+            at, kind = batch.schema.get_field_index("spans"), batch.schema.field("spans").type
+            batch = batch.set_column(at, "spans", pa.array(cuts, kind))
             yield batch.set_column(batch.schema.get_field_index("kept"), "kept", pa.array(kept, pa.binary()))
 
     rest = [c for c in docs.columns if c not in ("kept", "spans")]

@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from corpus_pipeline import unrepeated_text
 from indicata.llm.components import connected_components
 from indicata.llm.jaccard import similar_documents
 from indicata.llm.repeats import repeated_spans, without_repeats
@@ -84,6 +85,18 @@ def test_copies_of_one_row_lose_their_text(spark):
     assert sorted((r["doc_id"], bytes(r["kept"]), len(r["spans"])) for r in got) == [(1, b"", 1), (1, b"", 1), (2, b"", 0)]
 
 
+@pytest.mark.parametrize("letters", [2, 5])
+def test_corpus_loses_shared_passages_of_51_words(spark, letters):
+    # Made-up passages: one just over 50 words, one of 30 short words that may stay.
+    rng = np.random.default_rng(letters)
+    words = lambda n, size: " ".join("".join(map(chr, rng.integers(97, 123, size))) for _ in range(n))
+    passage, phrase = words(51, letters), words(30, 3)
+    own = [[words(40, 6) for _ in range(3)] for _ in range(2)]
+    rows = [(i, f"{a} {passage} {b} {phrase} {c}", "en", "s", 1, None, None) for i, (a, b, c) in enumerate(own)]
+    got = {r["doc_id"]: r["text"] for r in unrepeated_text(spark, spark.createDataFrame(rows, COLUMNS), "").collect()}
+    assert got == {i: f"{a}{b} {phrase} {c}" for i, (a, b, c) in enumerate(own)}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], COLUMNS)
     assert similar_documents(empty).count() == 0 and without_repeats(empty).count() == 0
