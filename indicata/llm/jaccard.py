@@ -5,7 +5,8 @@ the pairs worth a look. Copies are first joined to one document of their group.
 left is answered by a token-group matrix: per shingle, the documents fall into groups of
 known copies, each group stores the union of its members' tokens (as counts per token
 class), the overlap of two groups is bounded from the unions, and only groups that could
-hold a similar pair are opened.
+hold a similar pair are opened. The holders of a very common shingle are first split into
+blocks of bounded size, and only pairs of blocks that could hold a similar pair meet.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from indicata.llm.storage import result_of, stored, working_tables
 CLASSES = 64
 # Most members of a group in the token-group matrix.
 GROUP = 512
+# Most documents in a block of a shingle's holders, a power of two.
+BLOCK = 4096
 COUNTED = np.uint64(int(0.3 * 2**64))
 MANY = np.uint16(65535)
 
@@ -210,10 +213,11 @@ def _open_groups(percent: int):
     hold a similar pair; returns the candidate pairs of documents in different groups.
 
     A pair counts where its first common shingle is looked at. So it is passed over if the
-    shingle comes too late in either document for that, or follows another common one."""
+    shingle comes too late in either document for that, or follows another common one.
+    Documents on side 1 are compared with those on side 2 only, documents on side 0 with all."""
 
-    def search(token: np.ndarray, group: np.ndarray, node: np.ndarray, n: np.ndarray, classes: np.ndarray, place: np.ndarray, before: np.ndarray) -> Iterator[np.ndarray]:
-        new = np.append(True, (token[1:] != token[:-1]) | (group[1:] != group[:-1]))
+    def search(token: np.ndarray, group: np.ndarray, node: np.ndarray, n: np.ndarray, classes: np.ndarray, place: np.ndarray, before: np.ndarray, side: np.ndarray) -> Iterator[np.ndarray]:
+        new = np.append(True, (token[1:] != token[:-1]) | (group[1:] != group[:-1]) | (side[1:] != side[:-1]))
         member = np.arange(len(token)) - np.maximum.accumulate(np.where(new, np.arange(len(token)), 0))
         firsts = np.flatnonzero(member % GROUP == 0)
         sizes = np.diff(np.append(firsts, len(token)))
@@ -222,6 +226,7 @@ def _open_groups(percent: int):
         for g, h in _pairs_within(np.searchsorted(token[firsts], token[firsts], "right")):
             fit = (100 * largest[g] >= percent * smallest[h]) & (100 * largest[h] >= percent * smallest[g])
             fit &= group[firsts[g]] != group[firsts[h]]
+            fit &= (side[firsts[g]] != side[firsts[h]]) | (side[firsts[g]] == 0)
             g, h = g[fit], h[fit]
             for at in range(0, len(g), 200_000):
                 x, y = g[at : at + 200_000], h[at : at + 200_000]
@@ -267,8 +272,8 @@ def _open_groups(percent: int):
             return
         token, group, node, n = (table.column(i).to_numpy().astype(np.int64) for i in range(4))
         classes = np.frombuffer(b"".join(table.column(4).to_pylist()), np.uint16).reshape(-1, CLASSES)
-        place, *before = (table.column(i).to_numpy().astype(np.int64) for i in (5, 6, 7))
-        seen = [p for p in search(token, group, node, n, classes, place, np.stack(before)) if p.size]
+        place, *before, side = (table.column(i).to_numpy().astype(np.int64) for i in (5, 6, 7, 8))
+        seen = [p for p in search(token, group, node, n, classes, place, np.stack(before), side) if p.size]
         if seen:
             pairs = np.unique(np.sort(np.concatenate(seen, axis=1), axis=0), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
@@ -276,6 +281,50 @@ def _open_groups(percent: int):
     return run
 
 
+def _in_blocks(held: DataFrame, size: int, percent: int) -> DataFrame:
+    """The rows of ``held``, holders of very common shingles, dealt out for comparison.
+
+    Each shingle's holders are cut into blocks of at most ``size`` rows, in the order of their
+    components. Blocks are joined by their unions, and those that may hold a similar pair of
+    different components meet in a unit: a block alone (side 0) or two blocks (sides 1 and 2).
+    """
+    order = ["token", "component", "node"]
+    dealt = held.repartitionByRange(*order).sortWithinPartitions(*order)
+    dealt = stored(dealt.withColumn("block", F.shiftright(F.monotonically_increasing_id(), size.bit_length() - 1)), "blocks")
+
+    def union(part: pa.Table) -> pa.Table:
+        classes = np.frombuffer(b"".join(part.column("classes").to_pylist()), np.uint16).reshape(-1, CLASSES)
+        component, n = (part.column(c).to_numpy().astype(np.int64) for c in ("component", "n"))
+        first = part.select(["token", "block"]).slice(0, 1).to_pydict()
+        ends = {"low": [component.min()], "high": [component.max()], "smallest": [n.min()], "largest": [n.max()]}
+        return pa.table(first | ends | {"classes": [classes.max(axis=0).tobytes()]})
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, CLASSES) for c in ("classes_a", "classes_b"))
+            near = (100 + percent) * _overlap(a, b) >= percent * batch.column("smallest").to_numpy()
+            yield batch.select(["token", "a", "b"]).filter(pa.array(near))
+
+    unions = stored(
+        dealt.groupBy("token", "block").applyInArrow(union, "token long, block long, low long, high long, smallest long, largest long, classes binary"),
+        "unions",
+    )
+    a, b = (unions.select("token", *(F.col(c).alias(f"{c}_{end}") for c in unions.columns[1:])) for end in ("a", "b"))
+    units = (
+        a.join(b, "token")
+        .where("block_a <= block_b AND least(low_a, low_b) < greatest(high_a, high_b)")
+        .where(f"100 * largest_a >= {percent} * smallest_b AND 100 * largest_b >= {percent} * smallest_a")
+        .selectExpr("token", "block_a AS a", "block_b AS b", "smallest_a + smallest_b AS smallest", "classes_a", "classes_b")
+        .mapInArrow(possible, "token long, a long, b long")
+    )
+    sides = units.selectExpr(
+        "xxhash64(token, a, b) AS unit",
+        "token",
+        "inline(if(a = b, array(struct(a AS block, 0 AS side)), array(struct(a AS block, 1 AS side), struct(b AS block, 2 AS side))))",
+    )
+    return dealt.join(sides, ["token", "block"]).select("unit", *(c for c in held.columns if c != "token"), "side")
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
@@ -314,22 +363,32 @@ def _linked(docs: DataFrame, words: int, percent: int) -> DataFrame:
         links = result_of(_similar(*_likely(leaders, texts, words, percent), percent), "similar")
     groups = connected_components(links)
 
+    placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    classes = first_rows.select(F.col("doc_id").alias("node"), "classes", "rare")
+    before = [F.coalesce(F.get("rare", F.col("place") - k), F.lit(0)).alias(f"before_{k}") for k in (1, 2)]
+    described = lambda held: held.join(classes, "node").select("token", "component", "node", "n", "classes", "place", *before)
+    common = F.broadcast(stored(shared.groupBy("token").count().where(F.col("count") > BLOCK).select("token"), "common"))
     apart = (
-        shared.join(groups, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
+        placed.join(common, "token", "left_anti")
         .withColumn("first", F.min("component").over(by_token))
         .withColumn("last", F.max("component").over(by_token))
         .where("first < last")
-        .select("token", "component", "node", "n", "place")
     )
     pairs = (
-        apart.join(first_rows.select(F.col("doc_id").alias("node"), "classes", "rare"), "node")
-        .select("token", "component", "node", "n", "classes", "place", *(F.coalesce(F.get("rare", F.col("place") - k), F.lit(0)).alias(f"before_{k}") for k in (1, 2)))
+        described(apart)
+        .withColumn("side", F.lit(0))
         .repartition("token")
         .sortWithinPartitions("token", "component")
         .mapInArrow(_open_groups(percent), "a long, b long")
-        .distinct()
     )
+    if not common.isEmpty():
+        crowd = placed.join(common, "token", "left_semi")
+        split = crowd.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        units = _in_blocks(described(crowd.join(F.broadcast(split.select("token")), "token", "left_semi")), BLOCK, percent)
+        pairs = pairs.union(
+            units.repartition("unit").sortWithinPartitions("unit", "side", "component").mapInArrow(_open_groups(percent), "a long, b long")
+        )
+    pairs = pairs.distinct()
     likely, known = _likely(stored(pairs, "pairs"), texts, words, percent)
     # One pair per document first: what it joins needs no further comparison.
     more = stored(_similar(likely.groupBy("a").agg(F.min("b").alias("b")), known, percent), "similar")

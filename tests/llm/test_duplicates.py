@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import unrepeated_text
+from indicata.llm import jaccard
 from indicata.llm.components import connected_components
 from indicata.llm.jaccard import similar_documents
 from indicata.llm.repeats import repeated_spans, without_repeats
@@ -32,6 +33,31 @@ def test_similar_documents_match_all_pairs(spark, words, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got if r["doc_id"] is not None} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_holders_of_a_common_shingle_are_compared_in_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    base = [f"w{i}" for i in range(100)]
+    rows = []
+    for i in range(90):
+        # Near copies of one text, of which every third is further away.
+        text = list(base)
+        for at in rng.choice(100, 1 + 3 * (i % 3 == 0), replace=False):
+            text[at] = f"x{i}"
+        rows.append((i, " ".join(text)))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = {tuple(r) for r in similar_documents(df).collect()}
+    most, in_blocks = [], jaccard._in_blocks
+
+    def counted(*args):
+        units = in_blocks(*args)
+        most.append(units.groupBy("unit").count().agg({"count": "max"}).first()[0])
+        return units
+
+    monkeypatch.setattr(jaccard, "BLOCK", 8)
+    monkeypatch.setattr(jaccard, "_in_blocks", counted)
+    assert {tuple(r) for r in similar_documents(df).collect()} == whole
+    assert len(most) == 1 and 8 < most[0] <= 16
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i + 1, i) for i in range(10, 60)] + [(100, k) for k in range(101, 140)] + [(5, 5), (None, 3)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
