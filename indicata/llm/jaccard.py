@@ -398,7 +398,7 @@ def _linked(docs: DataFrame, words: int, percent: int) -> DataFrame:
     open_pairs = likely.join(ends[0], "a", "left").join(ends[1], "b", "left").where("component_a IS NULL OR component_b IS NULL OR component_a != component_b")
     links = links.union(_similar(open_pairs.select("a", "b"), known, percent))
     member = profiles.join(sets, ["high", "low"], "left")
-    repeated = member.groupBy("doc_id").agg(F.collect_set("node").alias("nodes")).where("size(nodes) > 1")
+    repeated = member.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.collect_set("node").alias("nodes")).where("size(nodes) > 1")
     same_id = repeated.select(F.explode("nodes").alias("a"), F.col("nodes")[0].alias("b"))
     components = connected_components(links.union(same_id))
     return member.join(components, "node", "left").select(

@@ -33,6 +33,13 @@ def test_similar_documents_match_all_pairs(spark, words, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got if r["doc_id"] is not None} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_rows_without_id_do_not_link_documents(spark):
+    texts = ["one text of seven words is here", "another one shares nothing with that"]
+    rows = [(i, text) for i, text in enumerate(texts)] + [(None, text) for text in texts]
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] is None, r["component_id"]) for r in got) == [(False, 0), (False, 1), (True, 0), (True, 1)]
+
+
 def test_holders_of_a_common_shingle_are_compared_in_blocks(spark, monkeypatch):
     rng = np.random.default_rng(5)
     base = [f"w{i}" for i in range(100)]
