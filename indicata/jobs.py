@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indicata.plans import batch, deliveries, exploration, models, profiling, reports, silver, territories
+from indicata.plans import batch, deliveries, exploration, models, profiling, reports, reprocess, silver, territories, upsert
 from indicata.streaming import jobs as stream
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -57,6 +57,7 @@ JOBS: dict[str, Job] = {
     "quarantine_reasons": silver.quarantine_reasons,
     "routing_summary": silver.routing_summary,
     "quarantine_reason_counts": silver.quarantine_reason_counts,
+    "quarantine_reprocess": reprocess.quarantine_reprocess,
     # lake layers, reruns and catalog
     "bronze_ingest": batch.bronze_ingest_job,
     "silver_refine": batch.silver_refine_job,
@@ -72,6 +73,8 @@ JOBS: dict[str, Job] = {
     # delivered CSV files
     "csv_typed_scan": deliveries.csv_typed_scan_job,
     "csv_bronze_ingest": deliveries.csv_bronze_ingest_job,
+    "csv_folder_load": deliveries.csv_folder_load,
+    "delivery_upsert": upsert.delivery_upsert,
     # profiling
     "profile_shape": profiling.profile_shape,
     "profile_periods": profiling.profile_periods,

@@ -7,6 +7,8 @@ selects the fixed schema used to read it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,16 @@ from indicata.operators.quality import FAIL, GateFailed
 from indicata.plans.bronze import bronze_frame
 from indicata.plans.concurrency import each
 from indicata.session import fresh_dir
-from indicata.sources.delimited import CSV_OPTIONS, clean_line, csv_typed_scan, ddl, file_entity
+from indicata.sources.delimited import (
+    CSV_OPTIONS,
+    clean_line,
+    csv_typed_scan,
+    ddl,
+    file_entity,
+    file_headers,
+    read_csv_cells,
+    unpack_files,
+)
 from indicata.sources.lake import Lake, partition_overwrite
 from indicata.sources.tables import read_table
 
@@ -144,3 +155,43 @@ def csv_bronze_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
         return csv_bronze_ingest(spark, delivered_lines(spark, data_dir), lake, RunContext("indicata-csv"))
     except GateFailed as failed:
         return failed.report
+
+
+def load_csv_folder(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:
+    """Load the delivered CSV files below ``folder`` and report what each one lost.
+
+    The typed rows of an entity's files go to one bronze table, with ``source_file`` and the
+    number of ``unreadable`` cells. The report has one row per file, also for files that hold
+    only a header or belong to no known entity (these are not loaded): data lines, unreadable
+    cells, and whether the header has the schema's names in order.
+    """
+
+    def load(spec: L.EntitySpec) -> DataFrame:
+        read_csv_cells(spark, folder, spec.schema, f"{spec.name}.csv").write.mode("overwrite").parquet(lake.bronze(spec.name))
+        return spark.read.schema("source_file string, unreadable int").parquet(lake.bronze(spec.name))
+
+    loaded = reduce(DataFrame.union, each(load, L.ENTITIES))
+    lost = loaded.groupBy(F.col("source_file").alias("file_name")).agg(F.sum("unreadable").alias("unreadable"))
+    entity = F.regexp_extract("file_name", r"([^/]+)\.csv$", 1)
+    known = F.when(entity.isin([spec.name for spec in L.ENTITIES]), entity)
+    expected = F.create_map(*[F.lit(x) for spec in L.ENTITIES for x in (spec.name, ",".join(spec.columns))])
+    return (
+        file_headers(spark, folder)
+        .withColumn("entidade", known)
+        .join(lost, "file_name", "left")
+        .select(
+            "file_name",
+            "entidade",
+            F.col("data_lines").alias("linhas"),
+            F.when(F.col("entidade").isNotNull(), F.coalesce("unreadable", F.lit(0))).alias("celulas_ilegiveis"),
+            (F.col("header") == expected[F.col("entidade")]).alias("cabecalho_confere"),
+        )
+    )
+
+
+def csv_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpack the archived deliveries into a folder of CSV files, load that folder by path and
+    report per file its rows, the cells that typing lost and whether its header fits."""
+    root = fresh_dir(spark, "csv-folder")
+    unpack_files(read_table(spark, data_dir, DELIVERIES), f"{root}/files")
+    return load_csv_folder(spark, f"{root}/files", Lake(f"{root}/lake"))

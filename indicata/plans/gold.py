@@ -172,14 +172,14 @@ def silver_from_lake(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     return {spec.name: partitioned_scan(spark, lake.silver_pass(spec.name), pass_schema(spec)) for spec in L.ENTITIES}
 
 
-def _stamped(view: DataFrame, run: RunContext) -> DataFrame:
+def stamped_view(view: DataFrame, run: RunContext) -> DataFrame:
     return lineage_stamp(view, {"_gold_processed_at": run.stamp, "_ingestion_date": run.date})
 
 
 def published_view_schemas(spark: SparkSession, lake: Lake, run: RunContext) -> dict[str, T.StructType]:
     """Schema of each gold view as stored (stamps included), known without reading it."""
     views = build_views(silver_from_lake(spark, lake))
-    return {name: _stamped(views[name], run).schema for name in L.GOLD_VIEWS}
+    return {name: stamped_view(views[name], run).schema for name in L.GOLD_VIEWS}
 
 
 def gold_publish(spark: SparkSession, lake: Lake, run: RunContext) -> DataFrame:
@@ -189,7 +189,7 @@ def gold_publish(spark: SparkSession, lake: Lake, run: RunContext) -> DataFrame:
     views = build_views(silver_from_lake(spark, lake))
 
     def publish(name: str) -> tuple[str, int]:
-        stamped = _stamped(views[name], run)
+        stamped = stamped_view(views[name], run)
         return name, partition_overwrite(stamped, lake.gold(name), ("ano",))
 
     return spark.createDataFrame(each(publish, L.GOLD_VIEWS), "visao string, linhas bigint")

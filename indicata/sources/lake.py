@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from indicata.session import fresh_dir
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -109,6 +111,15 @@ def read_folder(spark: SparkSession, path: str, schema: T.StructType | None = No
         raise
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder of the shared location and return it read from there:
+    later steps neither recompute it nor depend on files they are about to replace."""
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def catalog_register(
     spark: SparkSession,
     database: str,

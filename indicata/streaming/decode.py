@@ -63,9 +63,11 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     # Read as a list of one object, so text after the object makes the value malformed.
     listed = F.concat(F.lit("["), value_text(F.col("value")), F.lit("]"))
     events = F.from_json(listed, T.ArrayType(EVENT_FIELDS), {"mode": "PERMISSIVE"})
-    event = F.col("_events")[0]
-    messages = messages.withColumn("_events", F.when(F.size(events) == 1, events))
-    return messages.select(
+    # A generated row is computed once; as a plain column, later filters and projections
+    # would each repeat the parse.
+    parsed = messages.select("*", F.explode_outer(F.array(events)).alias("_events"))
+    event = F.when(F.size("_events") == 1, F.col("_events")[0])
+    return parsed.select(
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("kafka_timestamp"),
         *[event[c].alias(c) for c in EVENT_COLUMNS],
