@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicata.llm import hamming, jaccard, language, licenses, mixing, packing, repeats, rule_ledger, url_rules
+from indicata.llm import hamming, jaccard, language, licenses, line_runs, mixing, packing, piece_table, repeats, rule_ledger, url_rules
 from indicata.sources.tables import read_table
 
 
@@ -99,3 +99,16 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, among all others."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return hamming.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def cut_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that three or more documents hold, but for the last one."""
+    cut = line_runs.without_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rearrange_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document arranged for filling in its middle, and restored from that."""
+    made = piece_table.fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    restored = piece_table.restore_texts(made)
+    return restored.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", F.sha2("restored", 256).alias("restored_sha256"))

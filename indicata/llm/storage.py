@@ -13,8 +13,9 @@ from indicata.session import fresh_dir
 _written: list[list[str]] = []
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and return it read from there.
+def stored(df: DataFrame, label: str, *by: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and return it read from there. With columns ``by``,
+    each of their values has its own files.
 
     Later stages start from the written files, so a lost executor costs only the tasks it
     was running. The files are compressed, unlike those of ``DataFrame.checkpoint``.
@@ -23,7 +24,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(spark, label)
     if _written:
         _written[-1].append(path)
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
