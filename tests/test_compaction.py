@@ -60,7 +60,12 @@ def test_an_hour_with_much_data_keeps_several_files_but_never_more_than_before(s
     for start in (0, 100, 200):
         add_and_run(spark, folder, root, messages(start, start + 100))
     before = files_of(spark, root)
-    compact_batches(spark, root, file_bytes=100)
+    # Otherwise Spark would give so little data to one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        compact_batches(spark, root, file_bytes=100)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     after = files_of(spark, root)
     assert {k: v[0] for k, v in after.items()} == {k: v[0] for k, v in before.items()}
     assert all(after[k][1] <= before[k][1] for k in before)
