@@ -1,9 +1,11 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
-A window is a run of ``length`` bytes. Each window is filed under its anchor, the 16 bytes
-in it whose hash is smallest, so equal windows meet under one anchor. Neighbouring windows
-mostly share an anchor and travel as one string. Strings whose anchor occurs once hold no
-repeated window. The others are sorted by anchor into shards of little more than a megabyte; a suffix
+A window is a run of ``length`` bytes. In each window the 16 bytes whose hash is smallest are its
+seed; equal windows have it at the same place. On the longer side of the seed lies at least half of
+the window, and these bytes together with the seed are the window's anchor. Equal windows meet
+under one anchor, while a common phrase with other text around it doesn't bring strings together.
+Neighbouring windows mostly share an anchor and travel as one string. Strings whose anchor occurs
+once hold no repeated window. The others are sorted by anchor into shards of little more than a megabyte; a suffix
 array per shard finds the repeated windows. An anchor that lies in several shards is merged
 by binary search of each shard's windows in those of the others.
 """
@@ -20,10 +22,12 @@ from pyspark.sql import functions as F
 
 from indicata.llm.shingles import mixed, text_pieces
 from indicata.llm.storage import result_of, stored, working_tables
-from indicata.llm.suffixes import repeated_windows, window_prints, words_at
+from indicata.llm.suffixes import prints_at, repeated_windows, window_prints, words_at
 
-ANCHOR = 16
+SEED = 16
 SHARD_BYTES = 1_300_000
+# An anchor of so many runs has about two million windows.
+RUNS_PER_SLICE = 1 << 13
 _U = np.uint64
 _POSITION = _U((1 << 26) - 1)
 
@@ -33,11 +37,12 @@ def anchored_runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.n
 
     ``ends`` has for each byte the end of its document; windows never cross documents.
     """
-    grams = len(data) - ANCHOR + 1
+    side = (length - SEED) // 2
+    grams = len(data) - SEED + 1
     words = words_at(data)
     hashes = mixed(words[:grams] ^ mixed(words[8 : 8 + grams]))
     least = (hashes & ~_POSITION) | np.arange(grams, dtype=_U)
-    span, width = 1, length - ANCHOR + 1
+    span, width = 1, length - SEED + 1
     while span * 2 <= width:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
@@ -45,8 +50,15 @@ def anchored_runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.n
         least = np.minimum(least[: -(width - span)], least[width - span :])
     window = np.flatnonzero(np.arange(length, len(data) + 1) <= ends[: len(data) - length + 1])
     anchor = (least[window] & _POSITION).astype(np.int64)
+    anchor -= np.where(anchor - window >= side, side, 0)
     new = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (window[1:] != window[:-1] + 1))) if len(window) else window
-    return window[new], np.diff(np.append(new, len(window))), hashes[anchor[new]].view(np.int64)
+    return window[new], np.diff(np.append(new, len(window))), prints_at(words, anchor[new], side + SEED).view(np.int64)
+
+
+def _ranges(starts: np.ndarray) -> bytes:
+    """Ascending numbers as runs: the first and the last of each, as 32-bit integers."""
+    new = np.flatnonzero(np.append(True, np.diff(starts) > 1))
+    return np.stack([starts[new], starts[np.append(new[1:], len(starts)) - 1]], axis=1).astype(np.int32).tobytes()
 
 
 def _find_runs(length: int):
@@ -78,12 +90,12 @@ def _cut_strings(length: int):
                 for r in own:
                     string = text[r["start"] : r["start"] + r["n"] + length - 1].to_pybytes()
                     rows.append(row)
-                    out.append((r["start"], r["anchor"], hashlib.blake2b(string, digest_size=16).digest(), string))
+                    out.append((r["start"], r["anchor"], r["times"], hashlib.blake2b(string, digest_size=16).digest(), string))
                 if len(out) > 20_000 or row == len(runs) - 1 and out:
-                    start, anchor, name, string = zip(*out, strict=True)
+                    start, anchor, times, name, string = zip(*out, strict=True)
                     yield pa.RecordBatch.from_arrays(
-                        [ids.take(pa.array(rows)), prints.take(pa.array(rows)), pa.array(start, pa.int64()), pa.array(anchor, pa.int64()), pa.array(name, pa.binary()), pa.array(string, pa.binary())],
-                        names=["doc_id", "print", "start", "anchor", "name", "string"],
+                        [ids.take(pa.array(rows)), prints.take(pa.array(rows)), pa.array(start, pa.int64()), pa.array(anchor, pa.int64()), pa.array(times, pa.int64()), pa.array(name, pa.binary()), pa.array(string, pa.binary())],
+                        names=["doc_id", "print", "start", "anchor", "times", "name", "string"],
                     )
                     rows, out = [], []
 
@@ -96,18 +108,20 @@ FOUND = "anchor long, name binary, starts binary, slice int, shard long, windows
 def _search_shards(length: int, shard_bytes: int):
     """Suffix arrays over the strings of a partition sorted by anchor.
 
-    A row with ``starts`` lists the repeated windows of one string. A row with ``windows`` has
-    the sorted fingerprints of one shard for an anchor that other shards may hold as well.
+    A row with ``starts`` lists the repeated windows of one string, as runs. A row with ``windows``
+    has the sorted fingerprints of one shard for an anchor that other shards may hold as well.
+    The more often an anchor occurs, the more slices its fingerprints are cut into, so that the
+    merged slices keep their size.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         shard = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 32
-        kept: list[tuple[int, bytes, bytes, int]] = []
+        kept: list[tuple[int, bytes, bytes, int, int]] = []
         size, opened = 0, True
         for batch in batches:
-            for row in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
+            for row in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
                 full = size + len(row[2]) > shard_bytes
                 if kept and (full and row[0] != kept[-1][0] or size + len(row[2]) > 3 * shard_bytes // 2):
                     goes_on = row[0] == kept[-1][0]
@@ -119,7 +133,7 @@ def _search_shards(length: int, shard_bytes: int):
             yield search(kept, shard, opened, True)
 
     def search(rows: list, shard: int, first_open: bool, last_open: bool) -> pa.RecordBatch:
-        anchors, names, strings, copies = zip(*rows, strict=True)
+        anchors, names, strings, copies, times = zip(*rows, strict=True)
         out: dict[str, list] = {k: [] for k in ("anchor", "name", "starts", "slice", "shard", "windows", "places", "names")}
 
         def add(**row) -> None:
@@ -134,7 +148,7 @@ def _search_shards(length: int, shard_bytes: int):
         shared |= (anchors == anchors[0]) & first_open
         shared |= (anchors == anchors[-1]) & last_open
         for i in np.flatnonzero(np.array(copies) > 1):
-            add(anchor=anchors[i], name=names[i], starts=np.arange(len(strings[i]) - length + 1, dtype=np.int32).tobytes())
+            add(anchor=anchors[i], name=names[i], starts=np.array([0, len(strings[i]) - length], np.int32).tobytes())
         # A lone string can still hold a window twice.
         wanted = np.flatnonzero(~lone | (np.array(copies) == 1) | shared)
         chosen = [strings[i] for i in wanted]
@@ -145,14 +159,15 @@ def _search_shards(length: int, shard_bytes: int):
             for part in np.split(hit, np.flatnonzero(np.diff(owner[hit])) + 1):
                 if len(part):
                     i = wanted[owner[part[0]]]
-                    add(anchor=anchors[i], name=names[i], starts=np.sort(start[part]).astype(np.int32).tobytes())
+                    add(anchor=anchors[i], name=names[i], starts=_ranges(np.sort(start[part])))
             edge = np.flatnonzero(shared[wanted[owner]])
             for anchor in np.unique(anchors[wanted[owner[edge]]]) if len(edge) else ():
                 own = edge[anchors[wanted[owner[edge]]] == anchor]
                 prints = window_prints(chosen, owner[own], start[own], length)
                 order = np.argsort(prints)
                 prints, own = prints[order], own[order]
-                cuts = np.searchsorted(prints, np.arange(1, 64, dtype=_U) << _U(58))
+                bits = (times[wanted[owner[own[0]]]] // RUNS_PER_SLICE).bit_length()
+                cuts = np.searchsorted(prints, np.arange(1, 1 << bits, dtype=_U) << _U(64 - bits)) if bits else []
                 for k, (p, o) in enumerate(zip(np.split(prints, cuts), np.split(own, cuts), strict=True)):
                     if len(p):
                         used, place = np.unique(owner[o], return_inverse=True)
@@ -180,7 +195,7 @@ def _merge_shards(parts: pa.Table) -> pa.Table:
             for i in np.unique(place):
                 anchors.append(anchor)
                 found_names.append(names[i])
-                starts.append(np.sort(start[place == i]).tobytes())
+                starts.append(_ranges(np.sort(start[place == i])))
     return pa.table({"anchor": pa.array(anchors, pa.int64()), "name": pa.array(found_names, pa.binary()), "starts": pa.array(starts, pa.binary())})
 
 
@@ -192,10 +207,12 @@ def _spans(length: int, gap: int):
         for batch in batches:
             spans = []
             for own in batch.column(2).to_pylist():
-                at = np.unique(np.concatenate([np.frombuffer(s, np.int32).astype(np.int64) + r["start"] for r in own for s in r["starts"]]))
-                new = np.flatnonzero(np.append(True, np.diff(at) > gap))
-                last = np.append(new[1:], len(at)) - 1
-                spans.append([{"start": int(a), "end": int(b) + length} for a, b in zip(at[new], at[last], strict=True)])
+                runs = np.concatenate([np.frombuffer(s, np.int32).astype(np.int64).reshape(-1, 2) + r["start"] for r in own for s in r["starts"]])
+                first, last = runs[np.argsort(runs[:, 0], kind="stable")].T
+                reach = np.maximum.accumulate(last)
+                new = np.flatnonzero(np.append(True, first[1:] - reach[:-1] > gap))
+                ends = reach[np.append(new[1:], len(first)) - 1]
+                spans.append([{"start": int(a), "end": int(b) + length} for a, b in zip(first[new], ends, strict=True)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
                 names=["doc_id", "print", "spans"],
@@ -223,34 +240,36 @@ def _repeated(docs: DataFrame, length: int, shard_bytes: int, gap: int) -> DataF
     runs = stored(
         rows.where(F.octet_length("text") >= length).mapInArrow(_find_runs(length), "doc_id long, print long, start long, n long, anchor long"), "runs"
     )
-    repeated = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Stored, as Spark splits the rows of a common anchor only between plain tables.
+    repeated = stored(runs.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1"), "anchors")
     own = (
-        runs.join(repeated, "anchor", "left_semi")
+        runs.join(repeated, "anchor")
         .groupBy("doc_id", "print")
-        .agg(F.collect_set(F.struct("start", "n", "anchor")).alias("runs"))
+        .agg(F.collect_set(F.struct("start", "n", "anchor", "times")).alias("runs"))
     )
     same = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & (a["print"] == b["print"])
     strings = stored(
         rows.join(own.hint("shuffle_hash"), same(rows, own))
         .select(rows["doc_id"], rows["print"], "text", "runs")
-        .mapInArrow(_cut_strings(length), "doc_id long, print long, start long, anchor long, name binary, string binary"),
+        .mapInArrow(_cut_strings(length), "doc_id long, print long, start long, anchor long, times long, name binary, string binary"),
         "strings",
     )
     found = stored(
         strings.groupBy("anchor", "name", "string")
-        .agg(F.count("*").alias("copies"))
+        .agg(F.count("*").alias("copies"), F.max("times").alias("times"))
         .repartitionByRange("anchor", "name")
         .sortWithinPartitions("anchor", "name")
         .mapInArrow(_search_shards(length, shard_bytes), FOUND),
         "found",
     )
     merged = found.where("windows IS NOT NULL").groupBy("anchor", "slice").applyInArrow(_merge_shards, "anchor long, name binary, starts binary")
-    hits = (
+    hits = stored(
         found.where("starts IS NOT NULL")
         .select("anchor", "name", "starts")
         .union(merged)
         .groupBy("anchor", "name")
-        .agg(F.collect_set("starts").alias("starts"))
+        .agg(F.collect_set("starts").alias("starts")),
+        "hits",
     )
     return (
         strings.select("doc_id", "print", "start", "anchor", "name")
@@ -286,7 +305,7 @@ def without_repeats(docs: DataFrame, length: int = 400, words: int | None = None
     Columns of ``docs`` named kept or spans are replaced.
     """
     # So many words have at least one byte each and one between them.
-    shortest = length if words is None else max(ANCHOR, min(length, 2 * words - 1))
+    shortest = length if words is None else max(SEED, min(length, 2 * words - 1))
     found = repeated_spans(docs, shortest, joined=words is None)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -115,13 +115,17 @@ def repeated_windows(strings: list[bytes], length: int) -> tuple[np.ndarray, np.
     return owner, order - starts[owner], repeated
 
 
-def window_prints(strings: list[bytes], owner: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit fingerprint of the window of ``length`` bytes at each given place."""
-    data = np.frombuffer(b"".join(strings), np.uint8)
-    sizes = np.fromiter(map(len, strings), np.int64, len(strings))
-    at = (np.cumsum(sizes) - sizes)[owner] + start
-    words = words_at(data)
+def prints_at(words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit fingerprint of the ``length`` bytes from each place in ``at``; ``words`` comes from
+    :func:`words_at`."""
     out = np.zeros(len(at), _U)
     for k in [*range(0, length - 7, 8), length - 8]:
         out = mixed(out ^ words[at + k]) + _U(k)
     return out
+
+
+def window_prints(strings: list[bytes], owner: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit fingerprint of the window of ``length`` bytes at each given place."""
+    data = np.frombuffer(b"".join(strings), np.uint8)
+    sizes = np.fromiter(map(len, strings), np.int64, len(strings))
+    return prints_at(words_at(data), (np.cumsum(sizes) - sizes)[owner] + start, length)
