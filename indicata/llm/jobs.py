@@ -41,7 +41,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     model = language.learn_languages(docs.where(~held_out & F.col("doc_id").isNotNull()))
     found = language.predict_languages(docs.select("doc_id", "text", held_out.alias("held_out")), model)
-    return found.select("doc_id", "held_out", "lang_pred", "score")
+    return found.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
 
 
 def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:

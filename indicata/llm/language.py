@@ -116,14 +116,16 @@ def predict_languages(docs: DataFrame, model: LanguageModel, unclear: float = 0.
     text if the model knows no language. Ambiguous texts keep their best language; their score
     is below ``unclear``. Columns of these names in ``docs`` are replaced.
     """
-    known = docs.sparkSession.sparkContext.broadcast((model.languages, model.codes, model.weights, model.trust))
+    rest = [c for c in docs.columns if c not in ("lang_pred", "score", "ambiguous")]
+    if not model.languages:
+        return docs.select(*rest, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"))
+    known = docs.sparkSession.sparkContext.broadcast((model.languages, model.codes, model.weights.astype(np.float32), model.trust))
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         languages, codes, weights, trust = known.value
-        for batch in batches:
-            letters = batch.column("_letters").to_pylist()
+        for texts, letters in columns:
             best, scores = [], []
-            for _, _, data, starts in text_pieces(batch.column("_text")):
+            for _, _, data, starts in text_pieces(texts):
                 sizes = np.diff(np.append(starts, len(data)))
                 filled = np.flatnonzero(sizes)
                 margins = np.zeros((len(starts), codes.shape[1]))
@@ -131,23 +133,19 @@ def predict_languages(docs: DataFrame, model: LanguageModel, unclear: float = 0.
                     grams = _ngrams(data)
                     for bit in range(codes.shape[1]):
                         column = np.ascontiguousarray(weights[:, bit])
-                        margins[filled, bit] = np.add.reduceat(column[grams], starts[filled]) / sizes[filled]
+                        margins[filled, bit] = np.add.reduceat(column[grams], starts[filled], dtype=np.float64) / sizes[filled]
                 loss = np.stack([np.logaddexp(0, -4 * margins * code) @ trust for code in codes], axis=1)
                 odds = np.exp(4 * (loss.min(axis=1, keepdims=True) - loss))
                 best.extend(loss.argmin(axis=1))
                 scores.extend(1 / odds.sum(axis=1))
-            langs = [languages[b] if ok else UNKNOWN for b, ok in zip(best, letters, strict=True)]
-            scores = [float(s) if ok else 0.0 for s, ok in zip(scores, letters, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in rest), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array([s < unclear for s in scores])],
-                names=[*rest, "lang_pred", "score", "ambiguous"],
-            )
-
-    rest = [c for c in docs.columns if c not in ("lang_pred", "score", "ambiguous")]
+            found = [
+                {"lang_pred": languages[b], "score": float(s), "ambiguous": bool(s < unclear)} if ok else {"lang_pred": UNKNOWN, "score": 0.0, "ambiguous": True}
+                for b, s, ok in zip(best, scores, letters.to_pylist(), strict=True)
+            ]
+            yield pa.array(found, pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_())]))
+
+    # Texts go to Python once and never come back. Called nondeterministic, the function is not
+    # repeated for a later filter on its result.
+    score = F.arrow_udf(predict, "lang_pred string, score double, ambiguous boolean").asNondeterministic()
     has_letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    if not model.languages:
-        return docs.select(*rest, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"))
-    schema = docs.select(*rest).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0), "ambiguous": F.lit(True)}).schema
-    for field in schema.fields:
-        field.nullable = True
-    return docs.select(*rest, F.col("text").alias("_text"), has_letters.alias("_letters")).mapInArrow(predict, schema)
+    return docs.select(*rest, score("text", has_letters).alias("_found")).select(*rest, "_found.*")

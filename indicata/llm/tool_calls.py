@@ -1,6 +1,6 @@
 """Tool calls of conversations, linked to their results and put in order.
 
-Calls and results are joined by identifier. A call that needs the results of others comes
+Calls and results are joined by conversation and identifier. A call that needs the results of others comes
 after them. Arguments are checked against the tool's schema, and the linked pair is written as
 canonical JSON: sorted keys, no blanks, so equal content gives equal text.
 """
@@ -13,48 +13,65 @@ from pyspark.sql import functions as F
 from indicata.llm.storage import stored
 
 
+CALL = ["conv_id", "call_id"]
+_FAR = 1 << 40
+
+
 def call_levels(calls: DataFrame) -> DataFrame:
-    """For every call_id its level: 0 without needs, else one more than the highest call it
-    needs (among those present). Calls in a circle, and those that need them, have no level."""
-    needs = (
-        calls.select("call_id", F.explode("needs").alias("other"))
-        .join(calls.select(F.col("call_id").alias("other")).distinct(), "other", "left_semi")
-        .distinct()
-    )
-    ids = calls.where("call_id IS NOT NULL").select("call_id").distinct()
-    open_needs = stored(needs, "needs")
-    done = stored(ids.join(open_needs, "call_id", "left_anti").withColumn("level", F.lit(0)), "levels")
-    levels, level = done, 0
-    while not open_needs.isEmpty():
-        level += 1
-        rest = stored(open_needs.join(done.select(F.col("call_id").alias("other")), "other", "left_anti").select("call_id", "other"), "needs")
-        freed = open_needs.select("call_id").distinct().join(rest, "call_id", "left_anti")
-        done = stored(freed.withColumn("level", F.lit(level)), "levels")
-        if done.isEmpty():
-            break
-        levels, open_needs = levels.union(done), rest
-    return levels
+    """For every call (conv_id, call_id) its level: 0 without needs, else one more than the highest
+    call it needs (among those of its conversation). Calls in a circle, and those that need them,
+    have no level.
+
+    Every call knows a least level and the calls that may still raise it. In each pass, finished
+    calls pass on their level, and a call that waits for one other hands on whom that one waits for,
+    so a chain shrinks by half.
+    """
+    ids = calls.select(*CALL).dropna().distinct()
+    others = ids.select("conv_id", F.col("call_id").alias("other"))
+    waits = calls.select(*CALL, F.explode("needs").alias("other")).dropna().distinct().join(others, ["conv_id", "other"], "left_semi")
+    waits = waits.select(*CALL, "other", F.lit(1).cast("long").alias("steps"))
+    state = _state(ids.withColumn("least", F.lit(0).cast("long")), waits)
+    finished = -1
+    while (now := state.where("open = 0").count()) > finished and not waits.isEmpty():
+        finished = now
+        asked = state.select("conv_id", F.col("call_id").alias("other"), F.col("least").alias("its_least"), "open", "next")
+        answers = stored(waits.join(asked, ["conv_id", "other"]), "answers")
+        known = answers.where("open < 2").groupBy(*CALL).agg(F.max(F.col("its_least") + F.col("steps")).alias("known"))
+        least = state.join(known, CALL, "left").select(*CALL, F.greatest("least", F.coalesce("known", F.lit(0))).alias("least"))
+        further = F.when(F.col("open") == 1, F.struct("next.other", (F.col("steps") + F.col("next.steps")).alias("steps"))).otherwise(F.struct("other", "steps"))
+        # Steps around a circle would double for ever.
+        waits = answers.where("open > 0").select(*CALL, further.alias("to")).groupBy(*CALL, "to.other").agg(F.least(F.max("to.steps"), F.lit(_FAR)).alias("steps"))
+        waits = stored(waits, "waits")
+        state = _state(least, waits)
+    return state.where("open = 0").select(*CALL, F.col("least").alias("level"))
+
+
+def _state(least: DataFrame, waits: DataFrame) -> DataFrame:
+    """Per call its least level, the number of calls it waits for, and one of these."""
+    open_waits = waits.groupBy(*CALL).agg(F.count("*").alias("open"), F.min(F.struct("other", "steps")).alias("next"))
+    return stored(least.join(open_waits, CALL, "left").select(*CALL, F.least("least", F.lit(_FAR)).alias("least"), F.coalesce("open", F.lit(0)).alias("open"), "next"), "calls")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
     """One row per call with its result, its problems and its canonical JSON.
 
     ``calls``: conv_id, turn, call_id, tool, arguments (JSON text), needs (ids of calls whose
-    results it uses). ``results``: call_id, content. ``schemas``: tool, name, type (string,
+    results it uses). ``results``: conv_id, call_id, content. ``schemas``: tool, name, type (string,
     integer, number, boolean, array or object), required.
 
     Returns conv_id, level, turn, call_id, tool, problems and json. Reading a conversation by
     level, turn and call_id is a topological order. ``problems`` holds, sorted: no id, no result,
     circular needs, unknown tool, unreadable arguments, and per argument missing, unknown or
     wrong type. Of several results to one call the smallest text counts. Repeated calls are kept.
-    Other columns are ignored; a result without a call is left out.
+    Identifiers count within their conversation, so others may use the same ones. A call without
+    conv_id or call_id has no id. Other columns are ignored; a result without a call is left out.
     """
-    answers = results.where("call_id IS NOT NULL").groupBy("call_id").agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
+    answers = results.dropna(subset=CALL).groupBy(*CALL).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
     tools = schemas.groupBy("tool").agg(F.collect_set(F.struct("name", "type", "required")).alias("parameters"))
     rows = (
         calls.select("conv_id", "turn", "call_id", "tool", F.try_parse_json("arguments").alias("arguments"))
-        .join(call_levels(calls), "call_id", "left")
-        .join(answers, "call_id", "left")
+        .join(call_levels(calls), CALL, "left")
+        .join(answers, CALL, "left")
         .join(tools, "tool", "left")
     )
     is_object = F.coalesce(F.schema_of_variant("arguments").startswith("OBJECT"), F.lit(False))
@@ -76,11 +93,12 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     named = lambda text, own: F.transform(own, lambda x: F.concat(F.lit(f"{text}: "), x["name"]))
     none = F.array().cast("array<string>")
     one = lambda text, condition: F.when(condition, F.array(F.lit(text))).otherwise(none)
+    no_id = F.col("call_id").isNull() | F.col("conv_id").isNull()
     problems = F.array_sort(
         F.concat(
-            one("no id", F.col("call_id").isNull()),
+            one("no id", no_id),
             one("no result", F.col("answered").isNull()),
-            one("circular needs", F.col("call_id").isNotNull() & F.col("level").isNull()),
+            one("circular needs", ~no_id & F.col("level").isNull()),
             one("unknown tool", F.col("parameters").isNull()),
             one("unreadable arguments", ~F.col("readable")),
             *(F.coalesce(own, none) for own in (named("missing", missing), named("unknown", unknown), named("wrong type", wrong))),
