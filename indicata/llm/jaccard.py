@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from indicata.llm.components import connected_components
 from indicata.llm.shingles import mixed, shingle_sets
-from indicata.llm.storage import result_of, stored, working_tables
+from indicata.llm.storage import discard, result_of, stored, working_tables
 
 CLASSES = 64
 # Most members of a group in the token-group matrix.
@@ -346,6 +346,8 @@ def _linked(docs: DataFrame, words: int, percent: int) -> DataFrame:
     sets = stored(sets, "sets")
     first_rows = profiles.join(sets.withColumnRenamed("node", "doc_id"), ["high", "low", "doc_id"])
     first_rows = stored(first_rows.select("doc_id", "n", "rare", "classes"), "first-rows")
+    members = stored(profiles.select("doc_id", "n", "high", "low"), "members")
+    discard(profiles)
     by_token = Window.partitionBy("token")
     shared = stored(
         first_rows.select(F.col("doc_id").alias("node"), "n", F.posexplode("rare").alias("place", "token"))
@@ -388,8 +390,10 @@ def _linked(docs: DataFrame, words: int, percent: int) -> DataFrame:
         pairs = pairs.union(
             units.repartition("unit").sortWithinPartitions("unit", "side", "component").mapInArrow(_open_groups(percent), "a long, b long")
         )
-    pairs = pairs.distinct()
-    likely, known = _likely(stored(pairs, "pairs"), texts, words, percent)
+    pairs = stored(pairs.distinct(), "pairs")
+    discard(first_rows, shared)
+    likely, known = _likely(pairs, texts, words, percent)
+    discard(texts)
     # One pair per document first: what it joins needs no further comparison.
     more = stored(_similar(likely.groupBy("a").agg(F.min("b").alias("b")), known, percent), "similar")
     links = links.union(more)
@@ -397,7 +401,7 @@ def _linked(docs: DataFrame, words: int, percent: int) -> DataFrame:
     ends = [groups.toDF(end, f"component_{end}") for end in ("a", "b")]
     open_pairs = likely.join(ends[0], "a", "left").join(ends[1], "b", "left").where("component_a IS NULL OR component_b IS NULL OR component_a != component_b")
     links = links.union(_similar(open_pairs.select("a", "b"), known, percent))
-    member = profiles.join(sets, ["high", "low"], "left")
+    member = members.join(sets, ["high", "low"], "left")
     repeated = member.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.collect_set("node").alias("nodes")).where("size(nodes) > 1")
     same_id = repeated.select(F.explode("nodes").alias("a"), F.col("nodes")[0].alias("b"))
     components = connected_components(links.union(same_id))

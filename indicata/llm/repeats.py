@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indicata.llm.shingles import mixed, text_pieces
-from indicata.llm.storage import result_of, stored, working_tables
+from indicata.llm.storage import discard, result_of, stored, working_tables
 from indicata.llm.suffixes import prints_at, repeated_windows, window_prints, words_at
 
 SEED = 16
@@ -254,6 +254,7 @@ def _repeated(docs: DataFrame, length: int, shard_bytes: int, gap: int) -> DataF
         .mapInArrow(_cut_strings(length), "doc_id long, print long, start long, anchor long, times long, name binary, string binary"),
         "strings",
     )
+    discard(runs, repeated)
     found = stored(
         strings.groupBy("anchor", "name", "string")
         .agg(F.count("*").alias("copies"), F.max("times").alias("times"))
@@ -271,6 +272,7 @@ def _repeated(docs: DataFrame, length: int, shard_bytes: int, gap: int) -> DataF
         .agg(F.collect_set("starts").alias("starts")),
         "hits",
     )
+    discard(found)
     return (
         strings.select("doc_id", "print", "start", "anchor", "name")
         .distinct()

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indicata.session import fresh_dir
 
-# Folders written by `stored` in the open `working_tables` blocks, innermost last.
-_written: list[list[str]] = []
+# What `stored` wrote in the open `working_tables` blocks, innermost last: tables and their folders.
+_written: list[list[tuple[DataFrame, str]]] = []
 
 
 def stored(df: DataFrame, label: str, *by: str) -> DataFrame:
@@ -22,25 +22,39 @@ def stored(df: DataFrame, label: str, *by: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_dir(spark, label)
-    if _written:
-        _written[-1].append(path)
     df.write.partitionBy(*by).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    if _written:
+        _written[-1].append((table, path))
+    return table
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``stored`` wrote in the open ``working_tables`` blocks, now that nothing
+    will read them any more."""
+    for own in _written:
+        for entry in [e for e in own if any(e[0] is t for t in tables)]:
+            _remove(entry[0].sparkSession, entry[1])
+            own.remove(entry)
 
 
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that ``stored`` writes within the block when it ends. A result must be
     stored by ``result_of`` to outlive it."""
-    own: list[str] = []
+    own: list[tuple[DataFrame, str]] = []
     _written.append(own)
     try:
         yield
     finally:
-        _written.remove(own)
-        for folder in own:
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _written.pop()
+        for _, folder in own:
+            _remove(spark, folder)
 
 
 def result_of(df: DataFrame, label: str) -> DataFrame:
