@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indicata.plans import batch, deliveries, exploration, models, profiling, reports, reprocess, silver, territories, upsert
+from indicata.plans import batch, cycles, deliveries, exploration, models, profiling, reports, reprocess, silver, territories, upsert, year_profiles
 from indicata.streaming import jobs as stream
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -32,6 +32,7 @@ JOBS: dict[str, Job] = {
     "state_municipal_consistency": reports.state_municipal_consistency,
     "state_inequality": territories.state_inequality,
     "target_trajectory": territories.target_trajectory,
+    "suspect_result_changes": cycles.suspect_result_changes,
     # audits
     "audit_duplicate_keys": reports.audit_duplicate_keys,
     "audit_required_nulls": reports.audit_required_nulls,
@@ -87,7 +88,9 @@ JOBS: dict[str, Job] = {
     "profile_box_stats": profiling.profile_box_stats,
     "approx_distinct_units": profiling.approx_distinct_units,
     "approx_rate_quantiles": profiling.approx_rate_quantiles,
+    "year_profile_store": year_profiles.year_profile_store,
     # models
+    "next_cycle_features": cycles.next_cycle_features,
     "rate_regression": models.rate_regression,
     "target_risk_classifier": models.target_risk_classifier,
     "vulnerability_clustering": models.vulnerability_clustering,
@@ -95,6 +98,7 @@ JOBS: dict[str, Job] = {
     "stream_risk_ingest": stream.stream_risk_ingest,
     "stream_catch_up": stream.stream_catch_up,
     "current_results": stream.current_results,
+    "stream_critical_episodes": stream.stream_critical_episodes,
     "stream_publish": stream.stream_publish,
     "stream_json_decode": stream.stream_json_decode,
     "stream_risk_distribution": stream.stream_risk_distribution,
