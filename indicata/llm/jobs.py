@@ -48,7 +48,7 @@ def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents to read in which pass so that small sources count up to twice."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     mixed = mixing.mix_sources(docs, max_repeats=2.0)
-    return mixed.select("doc_id", "source", mixing.word_count(F.col("text")).cast("long").alias("n_words"), "pass", "block")
+    return mixed.select("doc_id", "source", mixing.text_bytes(F.col("text")).cast("long").alias("n_bytes"), "pass", "block")
 
 
 SITE_RULES = (

@@ -20,9 +20,9 @@ BLOCK_BITS = 10
 LEVELS = 3
 
 
-def word_count(text: Column) -> Column:
-    """Words separated by single blanks, as a cheap measure of tokens."""
-    return F.coalesce(F.length(text) - F.length(F.replace(text, F.lit(" "))) + 1, F.lit(0)).cast("double")
+def text_bytes(text: Column) -> Column:
+    """UTF-8 bytes, a cheap measure of tokens that needs no blanks between words."""
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("double")
 
 
 def bisect_exponent(sources: DataFrame, low_enough: Callable[[Column], Column], precision: int = 28) -> float:
@@ -75,16 +75,16 @@ def mix_sources(
 
     The exponent is the smallest that keeps every source within ``max_repeats`` passes for each
     pass over the least read one, or, if given, the one that brings the mix to ``entropy``.
-    ``budget`` is the total of ``tokens`` to hand out (default measure: words); by default it
+    ``budget`` is the total of ``tokens`` to hand out (default measure: bytes of text); by default it
     is the least that reads every source once, so no document is lost.
 
     Returns the columns of ``docs`` and, in place of columns of these names, ``pass`` (from 0)
     and ``block``: reading by pass and block gives the mix in random order. A NULL source is a
-    source of its own; a source without words gets one pass. An empty table gives no rows.
+    source of its own; a source without any text gets one pass. An empty table gives no rows.
     """
     rest = [c for c in docs.columns if c not in ("pass", "block")]
     place = F.xxhash64(F.lit(seed), "doc_id", "text")
-    thin = stored(docs.select("source", place.alias("place"), (word_count(F.col("text")) if tokens is None else tokens.cast("double")).alias("tokens")), "places")
+    thin = stored(docs.select("source", place.alias("place"), (text_bytes(F.col("text")) if tokens is None else tokens.cast("double")).alias("tokens")), "places")
     totals = thin.groupBy("source").agg(F.sum("tokens").alias("tokens"))
     whole = thin.agg(F.sum("tokens")).first()[0] or 1.0
     sources = stored(totals.where("tokens > 0").withColumn("share", F.col("tokens") / whole), "sources")

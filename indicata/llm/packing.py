@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_DOCUMENT = 1
+# The vocabulary's only special token; its id follows those of the ranks.
+SPECIAL = "<|endoftext|>"
 BLOCK_BYTES = 16 << 20
 CACHED_WORDS = 600_000
 # White space that a cut at single blanks would split differently from the whole text.
@@ -32,7 +34,8 @@ class WordTokenizer:
     """Byte-level BPE that encodes each distinct word once.
 
     Token boundaries of this vocabulary always fall before a single blank, so a text can be
-    cut there and its words looked up. Texts with longer white space are encoded whole.
+    cut there and its words looked up. Texts with longer white space or the special token, which
+    keeps its own id, are encoded whole.
     """
 
     def __init__(self, ranks_file: str):
@@ -40,7 +43,8 @@ class WordTokenizer:
 
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
+        self._encode = self._encoding.encode_ordinary
         self._words: dict[str, bytes] = {}
 
     def _packed(self, text: str) -> bytes:
@@ -49,6 +53,9 @@ class WordTokenizer:
 
     def packed_ids(self, text: str) -> bytes:
         """The ids of ``text`` as consecutive little-endian unsigned 32-bit integers."""
+        if SPECIAL in text:
+            ids = self._encoding.encode(text, allowed_special="all")
+            return struct.pack(f"<{len(ids)}I", *ids)
         if _LONG_BLANKS.search(text):
             return self._packed(text)
         first, *words = text.split(" ")

@@ -14,7 +14,6 @@ def test_packing_is_an_exact_round_trip(spark):
     extra = [(910, "three   blanks \n\n and <|endoftext|> at the end  ", "en", "s1", 0, None, None), (910, "same id", "en", "s1", 0, None, None)]
     pieces = packing.pack_documents(df.union(spark.createDataFrame(extra, COLUMNS)), window=256, min_piece=32, block_bytes=50_000).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     wanted = Counter(tuple([*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 1]) for r in rows + extra)
     got = Counter()
     for _, own in pieces[pieces.doc_id != 910].sort_values("start").groupby("doc_id", dropna=False):
@@ -28,6 +27,19 @@ def test_packing_is_an_exact_round_trip(spark):
         assert own.length.sum() <= 256 and own.length.sum().bit_count() == 1
 
 
+def test_windows_keep_the_given_shares(spark):
+    sizes = {"a": 600, "b": 300, "c": 100}
+    rows = [(i, "word " * 100, "en", s, 0, None, None) for s, n in sizes.items() for i in range(n)]
+    targets = spark.createDataFrame([(s, n / 1000) for s, n in sizes.items()], "source string, share double")
+    pieces = packing.pack_documents(spark.createDataFrame([(100_000 * ord(r[3]) + r[0], *r[1:]) for r in rows], COLUMNS), targets=targets, min_piece=32).toPandas()
+    pieces["source"] = (pieces.doc_id // 100_000).map(chr)
+    windows = pieces.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)
+    full = windows[windows.sum(axis=1) == 2048]
+    assert len(full) > 30
+    for s, n in sizes.items():
+        assert (abs(full[s] / 2048 - n / 1000) < 0.1).mean() > 0.9
+
+
 def test_language_of_held_out_texts(spark):
     rng = np.random.default_rng(1)
     alphabets = {"aa": "abcdefg ", "bb": "defghij ", "cc": "hijklmn ", "dd": "aeioubc "}
@@ -54,6 +66,10 @@ def test_mixing_reads_every_document_within_the_limit(spark):
     per = mixed.groupby("source", dropna=False).doc_id.agg(["size", "nunique"])
     assert per["nunique"].sum() == 1000 and per.loc["big", "size"] == 900
     assert abs(per.loc["small", "size"] / 50 - 3) < 0.05 and mixed.doc_id.value_counts().max() <= 3
+    # As much text with and without blanks between the words weighs the same.
+    texts = [(i, "ab cd ef g" if i % 2 else "语语语a", "zh", f"s{i % 2}", 0, None, None) for i in range(400)]
+    per = mixing.mix_sources(spark.createDataFrame(texts, COLUMNS), max_repeats=3.0).groupBy("source").count().collect()
+    assert [r["count"] for r in per] == [200, 200]
     shares = spark.createDataFrame([(0.7,), (0.2,), (0.1,)], "share double")
     exponent = mixing.bisect_exponent(shares, mixing.entropy_at_most(1.0))
     p = np.array([0.7, 0.2, 0.1]) ** exponent
