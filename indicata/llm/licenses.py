@@ -1,101 +1,95 @@
-"""Licence notices in texts, found by the rarest words of known wordings.
+"""Licence notices in texts, found by the positions of the rarest words of known wordings.
 
-Each wording is filed under its rarest word in the corpus. The words of a text fetch the
-wordings, with the place at which each would start; the wording's other words are compared at
-their relative positions, and its key phrase must be there in full.
+Each wording is filed under the rarest words of its key phrase, with their places in it. The words
+of a text that are filed fetch postings: where each wording would start. Starts on which all
+filed words of a wording agree are candidates; there the whole key phrase must stand, and most
+of the wording's other words must stand near their places.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from indicata.llm.notices import BASE, NO_WORD, NOTICES, OPENINGS, Wording, words_of
 from indicata.llm.words import ascii_lower, let, split_words
 
-NO_WORD = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
+FOUND = "array<struct<start: bigint, label: string, score: double, base: boolean>>"
 
 
-@dataclass(frozen=True)
-class Wording:
-    """A licence wording in lower case. ``key`` is the phrase in it that no notice lacks; of
-    the other words four in five must stand where the wording has them."""
+def _first_place(own: list[str], phrase: list[str]) -> int:
+    return next(i for i in range(len(own)) if own[i : i + len(phrase)] == phrase)
 
-    label: str
-    text: str
-    key: str
 
+def _literals(words: list[str]) -> Column:
+    return F.array(*(F.lit(w) for w in words))
 
-BASE = (
-    Wording("cc-by", "cc by", "cc by"),
-    Wording("gpl", "general public license", "general public license"),
-    Wording("reserved", "all rights reserved", "all rights reserved"),
-)
-# Opening words of the notices that public licences ask their users to add.
-NOTICES = (
-    Wording("apache", "licensed under the apache license version 2 0", "apache license"),
-    Wording("mit", "permission is hereby granted free of charge to any person obtaining a copy", "hereby granted free of charge"),
-    Wording("bsd", "redistribution and use in source and binary forms", "source and binary forms"),
-    Wording("mpl", "this source code form is subject to the terms of the mozilla public license", "mozilla public license"),
-    Wording("cc-by-nc", "licensed under cc by nc", "cc by nc"),
-    Wording("cc-by-sa", "licensed under cc by sa", "cc by sa"),
-    Wording("cc", "licensed under a creative commons attribution license", "creative commons"),
-)
 
+def document_frequency(docs: DataFrame, vocabulary: list[str]) -> dict[str, int]:
+    """In how many texts each word of ``vocabulary`` stands; words in none are left out. At most one
+    row per word comes back."""
+    own = F.array_intersect(split_words(ascii_lower(F.col("text")), NO_WORD), _literals(vocabulary))
+    counts = docs.select(F.explode(own).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    return {r["word"]: r["n"] for r in counts.collect()}
 
-def scan_licenses(docs: DataFrame, base: tuple[Wording, ...] = BASE, notices: tuple[Wording, ...] = NOTICES) -> DataFrame:
-    """``docs`` with n_words and ``found``: label, start (word number from 0), score (share of the
-    wording's words in place) and base, for every place of a wording in its column text.
 
-    A NULL text has no words. Columns of these names in ``docs`` are replaced. The number of
-    wordings is bounded by the caller's lists, so their index is part of the expression.
+def scan_licenses(
+    docs: DataFrame, base: tuple[Wording, ...] = BASE, notices: tuple[Wording, ...] = OPENINGS + NOTICES, filed_words: int = 3, shift: int = 3
+) -> DataFrame:
+    """``docs`` with n_words and ``found``, by place: start (word number from 0, counted back from the key
+    phrase), label, score (share of the wording's words in place) and base, for every place of a
+    wording in its column text.
+
+    A word is in place up to ``shift`` words away from where the wording has it, so notices with
+    added, lost or changed words are found. A wording is filed under ``filed_words`` words; as all are
+    of its key phrase, none of its places is missed, however many there are.
+
+    A NULL or empty text has no words. Columns named n_words or found in ``docs`` are replaced. The number
+    of wordings is bounded by the caller's lists, so their index is part of the expression.
     """
-    wordings = [(w, w.text.split(), is_base) for own, is_base in ((base, True), (notices, False)) for w in own]
     rest = [c for c in docs.columns if c not in ("n_words", "found")]
+    keys = [words_of(w.key) for w in base + notices]
+    texts_with = document_frequency(docs, sorted({w for key in keys for w in key}))
+    filed = [sorted(set(key), key=lambda w: (texts_with.get(w, 0), w))[:filed_words] for key in keys]
+    index = sorted({w for own in filed for w in own})
+    rarest = sorted({own[0] for own in filed})
+
+    def places(words: Column, postings: Column, number: int) -> Column:
+        """Where wording ``number`` stands in the text."""
+        wording = (base + notices)[number]
+        own, key = words_of(wording.text), keys[number]
+        at = _first_place(own, key)
+
+        def starts(word: str) -> Column:
+            return F.transform(F.filter(postings, lambda p: p["word"] == word), lambda p: p["place"] - (at + key.index(word)))
+
+        def in_place(start: Column) -> Column:
+            if own == key:
+                return F.lit(1.0)
+            near = lambda i: F.greatest(start + i - shift, F.lit(0))
+            around = lambda i: F.slice(words, near(i) + 1, F.greatest(start + i + shift + 1 - near(i), F.lit(0)))
+            return F.size(F.filter(_literals(own), lambda w, i: F.array_contains(around(i), w))) / F.lit(len(own))
+
+        # A repeated word of the key phrase is filed at its first place there, which every notice has.
+        agreed = reduce(F.array_intersect, [starts(w) for w in filed[number]])
+        with_key = F.filter(agreed, lambda s: F.slice(words, F.greatest(s + at, F.lit(0)) + 1, len(key)) == _literals(key))
+        found = F.transform(
+            with_key,
+            lambda s: F.struct(
+                F.greatest(s, F.lit(0)).cast("long").alias("start"), F.lit(wording.label).alias("label"), in_place(s).alias("score"), F.lit(number < len(base)).alias("base")
+            ),
+        )
+        return F.filter(found, lambda f: f["score"] >= 0.8)
+
+    def search(words: Column) -> Column:
+        postings = F.filter(F.transform(words, lambda w, i: F.when(w.isin(index), F.struct(w.alias("word"), i.alias("place")))), lambda p: p.isNotNull())
+        none = F.array().cast(FOUND)
+        of = lambda p, number: F.when(F.exists(p, lambda q: q["word"] == filed[number][0]), places(words, p, number)).otherwise(none)
+        return let(postings, lambda p: F.array_sort(F.concat(*(of(p, number) for number in range(len(keys))))))
+
+    none = F.array().cast(FOUND)
     words = split_words(ascii_lower(F.col("text")), NO_WORD)
-    vocabulary = F.array(*(F.lit(w) for w in sorted({w for _, own, _ in wordings for w in own})))
-    # One row per word of the wordings at most.
-    texts_with = {
-        r["word"]: r["n"] for r in docs.select(F.explode(F.array_intersect(words, vocabulary)).alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()
-    }
-    index: dict[str, list] = {}
-    for number, (wording, own, _) in enumerate(wordings):
-        key = wording.key.split()
-        rarest = min(key, key=lambda w: (texts_with.get(w, 0), w))
-        index.setdefault(rarest, []).append((number, own.index(rarest)))
-
-    keys = F.array(*(F.lit(w) for w in index))
-
-    def postings(word, place):
-        """The wordings filed under ``word``, each with the place where it would start."""
-        cases = F.array().cast("array<struct<w: int, start: int>>")
-        for literal, filed in index.items():
-            found = F.array(*(F.struct(F.lit(number).alias("w"), (place - offset).alias("start")) for number, offset in filed))
-            cases = F.when(word == literal, found).otherwise(cases)
-        return cases
-
-    def verified(all_words, hit):
-        """The licence at this place, or NULL."""
-        result = F.lit(None)
-        for number, (wording, own, is_base) in enumerate(wordings):
-            key = wording.key.split()
-            at = next(i for i in range(len(own)) if own[i : i + len(key)] == key)
-            in_place = sum((F.when(F.get(all_words, hit["start"] + i) == w, 1).otherwise(0) for i, w in enumerate(own)), F.lit(0))
-            phrase = F.lit(True)
-            for i, w in enumerate(key, at):
-                phrase &= F.coalesce(F.get(all_words, hit["start"] + i) == w, F.lit(False))
-            found = F.struct(
-                F.lit(wording.label).alias("label"), F.greatest(hit["start"], F.lit(0)).cast("long").alias("start"), (in_place / len(own)).alias("score"), F.lit(is_base).alias("base")
-            )
-            result = F.when((hit["w"] == number) & phrase & (5 * in_place >= 4 * len(own)), found).otherwise(result)
-        return result
-
-    def search(w):
-        places = F.filter(F.transform(w, lambda x, i: F.when(x.isin(*index), F.struct(x.alias("x"), i.alias("i")))), lambda h: h.isNotNull())
-        hits = F.flatten(F.transform(places, lambda h: postings(h["x"], h["i"])))
-        return F.filter(F.transform(hits, lambda h: verified(w, h)), lambda f: f.isNotNull())
-
-    none = F.array().cast("array<struct<label: string, start: bigint, score: double, base: boolean>>")
-    scanned = let(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"), F.when(F.arrays_overlap(w, keys), search(w)).otherwise(none).alias("found")))
+    scanned = let(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"), F.when(F.arrays_overlap(w, _literals(rarest)), search(w)).otherwise(none).alias("found")))
     return docs.select(*rest, scanned.alias("_scan")).select(*rest, "_scan.n_words", "_scan.found")

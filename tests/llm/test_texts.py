@@ -1,11 +1,12 @@
 import os
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from indicata.llm import language, licenses, mixing, packing, rule_ledger, url_rules
+from indicata.llm import language, licenses, mixing, notices, packing, rule_ledger, url_rules
 from tests.llm.texts import COLUMNS, documents
 
 
@@ -104,3 +105,31 @@ def test_license_places(spark):
     got = licenses.scan_licenses(spark.createDataFrame([(1, text, "", "", 0, "", ""), (2, None, "", "", 0, "", ""), (3, "by cc rights", "", "", 0, "", "")], COLUMNS)).orderBy("doc_id").collect()
     assert [(f["label"], f["start"]) for f in got[0]["found"]] == [("cc-by", 0), ("cc-by", 3), ("reserved", 5), ("gpl", 9), ("mit", 12)]
     assert got[0]["found"][4]["score"] == pytest.approx(12 / 13) and [len(r["found"]) for r in got[1:]] == [0, 0]
+
+
+def test_license_phrases_equal_a_plain_search(spark):
+    """Made-up texts full of the phrases' words, so that most of them stand in the wrong places."""
+    rng = random.Random(5)
+    pool = ["CC", "by", "general", "public", "license", "all", "rights", "reserved", "ähnlich", "the"]
+    texts = [rng.choice([" ", "-", "\n"]).join(rng.choices(pool, k=n)) for n in [0, 1, 2, 3, 40, 40, 200, 200, 60_000]] + [None, " \n", "CCby"]
+    docs = spark.createDataFrame([(n, t, "clash", "clash") for n, t in enumerate(texts)], "doc_id long, text string, found string, n_words string")
+    got = {r["doc_id"]: r for r in licenses.scan_licenses(docs).collect()}
+    for n, text in enumerate(texts):
+        words = notices.words_of(text or "")
+        phrases = {w.label: w.key.split() for w in notices.BASE}
+        wanted = sorted((i, label) for label, key in phrases.items() for i in range(len(words)) if words[i : i + len(key)] == key)
+        assert got[n]["n_words"] == len(words)
+        assert [(f["start"], f["label"]) for f in got[n]["found"] if f["base"]] == wanted
+    assert licenses.scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_changed_license_notices(spark):
+    """Made-up variants of public notices: a word lost, added or changed, or the text cut short."""
+    whole = {w.label: w.text for w in notices.NOTICES}
+    isc, bsd = whole["isc"], whole["bsd"]
+    texts = [isc, isc.replace("copy, modify, and/or", "copy, change or"), "x " + bsd.replace("with or without modification", "with or without any modification"), isc[60:150], "for any purpose with or without fee"]
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [{f["label"] for f in r["found"]} for r in rows] == [{"isc"}, {"isc"}, {"bsd"}, set(), set()]
+    assert rows[0]["found"][0]["score"] == 1 and 0.8 <= rows[1]["found"][0]["score"] < 1
+    # The added word moves the start of the whole notice, which is counted back from its key phrase.
+    assert [f["start"] for f in rows[2]["found"]] == [1, 2]
