@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indicata.plans import batch, cycles, deliveries, exploration, models, profiling, reports, reprocess, silver, territories, upsert, year_profiles
 from indicata.streaming import jobs as stream
+from indicata.streaming import newest
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -99,6 +100,7 @@ JOBS: dict[str, Job] = {
     "stream_catch_up": stream.stream_catch_up,
     "current_results": stream.current_results,
     "stream_critical_episodes": stream.stream_critical_episodes,
+    "stream_newest_measurements": newest.stream_newest_measurements,
     "stream_publish": stream.stream_publish,
     "stream_json_decode": stream.stream_json_decode,
     "stream_risk_distribution": stream.stream_risk_distribution,
