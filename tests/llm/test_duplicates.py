@@ -1,14 +1,16 @@
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import unrepeated_text
 from indicata.llm import jaccard
 from indicata.llm.components import connected_components
 from indicata.llm.jaccard import similar_documents
-from indicata.llm.repeats import repeated_spans, without_repeats
+from indicata.llm.repeats import _find_runs, repeated_spans, without_repeats
 from indicata.llm.suffixes import repeated_windows, suffix_array
 from tests.llm.texts import COLUMNS, documents
 
@@ -111,6 +113,22 @@ def test_repeated_spans_match_counting(spark, shard_bytes):
     assert {r["doc_id"]: [(s["start"], s["end"]) for s in r["spans"]] for r in got} == expected
 
 
+@pytest.mark.parametrize("sizes", [[6_000_000], [3_000] * 2_000])
+def test_runs_of_windows_are_found_in_bounded_memory(sizes):
+    letters = np.random.default_rng(1).integers(97, 123, sum(sizes)).astype(np.uint8).tobytes()
+    texts = [letters[end - size : end] for size, end in zip(sizes, np.cumsum(sizes), strict=True)]
+    ids = pa.array(range(len(texts)), pa.int64())
+    batch = pa.RecordBatch.from_arrays([ids, ids, pa.array(texts, pa.binary())], names=["doc_id", "print", "text"])
+    tracemalloc.start()
+    try:
+        windows = sum(sum(found.column(3).to_pylist()) for found in _find_runs(100)([batch]))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert windows == sum(size - 99 for size in sizes)
+    assert most < 150_000_000
+
+
 def test_copies_of_one_row_lose_their_text(spark):
     text = "".join(chr(97 + i * i % 23) for i in range(150))
     df = spark.createDataFrame([(1, text, "", "", 0, "old", "old")] * 2 + [(2, None, "", "", 0, "", "")], COLUMNS)
