@@ -129,6 +129,18 @@ def test_runs_of_windows_are_found_in_bounded_memory(sizes):
     assert most < 150_000_000
 
 
+def test_corpus_stages_get_texts_in_small_batches(spark):
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(size)
+    texts = spark.range(3_000, numPartitions=1).selectExpr("repeat('x', 10000) AS text")
+    largest = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"bytes": [b.nbytes]}) for b in batches), "bytes long")
+    try:
+        unrepeated_text(spark, spark.createDataFrame([], COLUMNS), "")
+        assert largest.agg({"bytes": "max"}).first()[0] < 8_000_000
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_copies_of_one_row_lose_their_text(spark):
     text = "".join(chr(97 + i * i % 23) for i in range(150))
     df = spark.createDataFrame([(1, text, "", "", 0, "old", "old")] * 2 + [(2, None, "", "", 0, "", "")], COLUMNS)
