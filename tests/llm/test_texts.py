@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -41,6 +42,23 @@ def test_windows_keep_the_given_shares(spark):
         assert (abs(full[s] / 2048 - n / 1000) < 0.1).mean() > 0.9
 
 
+def test_packing_takes_bounded_memory():
+    tokenizer = packing.WordTokenizer(os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.tiktoken")
+    tracemalloc.start()
+    try:
+        for i in range(200):
+            tokenizer.packed_ids(f"long {i}" + "a1-" * 10_000)
+        many = tokenizer.packed_ids(" ".join(map(str, range(300_000))))
+        kept = tracemalloc.get_traced_memory()[0] - len(many)
+    finally:
+        tracemalloc.stop()
+    assert kept < 30_000_000
+    rows = [("a", i, bytes(400_000)) for i in range(30)]
+    parts = list(packing._pack_block(3, rows, {"a": 1.0}, {"a": 0.0}, 2048, 256))
+    assert sum(sum(part.column("length").to_pylist()) for part in parts) == 30 * 100_000
+    assert max(part.nbytes for part in parts) < 4_000_000
+
+
 def test_language_of_held_out_texts(spark):
     rng = np.random.default_rng(1)
     alphabets = {"aa": "abcdefg ", "bb": "defghij ", "cc": "hijklmn ", "dd": "aeioubc "}
